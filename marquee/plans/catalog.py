@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans.titles import (
+    BASICS_AKAS_RATINGS_SQL,
     clean_akas,
     clean_basics,
     clean_ratings,
@@ -77,3 +78,7 @@ def catalog_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                              read_table(spark, tables_dir, "title_akas"),
                              new_work_dir(spark, "catalog_refresh"))
     return result.read(spark, "basics_akas_ratings")
+
+
+# The refresh returns the flagship dataset, so its reference SQL is the flagship join's.
+CATALOG_REFRESH_SQL = BASICS_AKAS_RATINGS_SQL

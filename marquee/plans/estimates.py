@@ -55,3 +55,12 @@ def approx_runtime_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def frequent_people_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frequent_people(read_table(spark, tables_dir, "title_principals"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB over the staged tables), compared with the jobs in the tests.
+# Exact counts: the job reports exact values, so the result set is determined.
+
+FREQUENT_PEOPLE_SQL = """
+SELECT nconst, CAST(count(*) AS DOUBLE) AS credits FROM title_principals GROUP BY nconst
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM title_principals)"""

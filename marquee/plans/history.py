@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.versions import best_per_key
+from marquee.plans.sql_text import with_cleaned
 from marquee.plans.titles import clean_ratings
 from marquee.schemas import TITLE_RATINGS
 from marquee.session import checkpoint_root, new_work_dir
@@ -139,3 +140,46 @@ def merge_rating_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{new_work_dir(spark, 'published_ratings')}/ratings"
     publish(base_ratings(read_table(spark, tables_dir, "title_ratings")), table)
     return merge_into_table(spark, table, latest_updates(_updates(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB over the staged tables), compared with the jobs in the tests.
+
+CURRENT_SNAPSHOT_VERSIONS_SQL = with_cleaned("""
+SELECT v.tconst, v.snapshot_ts, v.averageRating, v.numVotes, v.loaded_at,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM rating_updates u
+                              WHERE u.tconst = v.tconst AND u.snapshot_ts = v.snapshot_ts
+                                AND u.averageRating > 0 AND u.numVotes > 0)) AS versions,
+       (SELECT count(*) FROM rating_updates u WHERE u.tconst = v.tconst AND u.snapshot_ts = v.snapshot_ts) AS copies
+FROM snapshot_versions v""")
+RATING_HISTORY_INTERVALS_SQL = with_cleaned("""
+SELECT tconst, snapshot_ts AS valid_from,
+       lead(snapshot_ts) OVER (PARTITION BY tconst ORDER BY snapshot_ts) AS valid_to, averageRating, numVotes
+FROM snapshot_versions""")
+RATING_CHANGE_ALERTS_SQL = with_cleaned("""
+SELECT tconst, snapshot_ts, previous_rating, averageRating, change FROM (
+  SELECT tconst, snapshot_ts, averageRating,
+         lag(averageRating) OVER (PARTITION BY tconst ORDER BY snapshot_ts) AS previous_rating,
+         round(averageRating - lag(averageRating) OVER (PARTITION BY tconst ORDER BY snapshot_ts), 1) AS change
+  FROM snapshot_versions)
+WHERE previous_rating IS NOT NULL AND abs(change) >= 1.0""")
+_LATEST_VALID = """
+SELECT tconst, averageRating, numVotes, snapshot_ts{extra} FROM (
+  SELECT *, row_number() OVER (PARTITION BY tconst
+                               ORDER BY snapshot_ts DESC, loaded_at DESC, numVotes DESC, averageRating DESC) AS rn
+  FROM rating_updates WHERE averageRating > 0 AND numVotes > 0{where}) WHERE rn = 1"""
+RATINGS_AS_OF_SQL = with_cleaned(_LATEST_VALID.format(
+    extra="", where=" AND loaded_at <= TIMESTAMPTZ '2024-01-01 00:00:00+00' "
+                    "AND snapshot_ts <= TIMESTAMPTZ '2024-01-01 00:00:00+00'"))
+LATEST_VALID_RATINGS_SQL = with_cleaned(_LATEST_VALID.format(extra=", loaded_at", where=""))
+MERGE_RATING_UPDATES_SQL = with_cleaned("""
+SELECT tconst, averageRating, numVotes, snapshot_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY tconst
+                               ORDER BY snapshot_ts DESC NULLS LAST, numVotes DESC, averageRating DESC) AS rn
+  FROM (SELECT tconst, averageRating, numVotes, CAST(NULL AS TIMESTAMPTZ) AS snapshot_ts FROM clean_ratings_deduped
+        UNION ALL SELECT tconst, averageRating, numVotes, snapshot_ts FROM snapshot_versions))
+WHERE rn = 1""")
+WEEKLY_ARRIVALS_SQL = """
+SELECT snapshot_ts, count(*) AS rows, count(DISTINCT tconst) AS titles,
+       count(*) FILTER (WHERE epoch(loaded_at) - epoch(snapshot_ts) >= 7 * 86400) AS late_rows
+FROM rating_updates GROUP BY snapshot_ts"""

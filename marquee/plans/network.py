@@ -51,3 +51,13 @@ def separation_from_host_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def person_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return person_rank(_credits(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB over the staged tables), compared with the jobs in the tests.
+
+COLLABORATION_PAIRS_SQL = """
+WITH e AS (SELECT DISTINCT tconst, nconst FROM title_principals)
+SELECT a.nconst AS person_a, b.nconst AS person_b, count(*) AS shared
+FROM e a JOIN e b ON a.tconst = b.tconst AND a.nconst < b.nconst
+GROUP BY 1, 2 HAVING count(*) >= 2"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marquee.functions.text import normalise_text, split_list
 from marquee.operators.cleaning import distinct_rows, sentinel_to_null
 from marquee.plans.titles import clean_basics, clean_ratings
+from marquee.plans.sql_text import with_cleaned
 from marquee.session import new_work_dir
 from marquee.sources.parquet import publish
 from marquee.sources.tables import read_table
@@ -77,7 +78,7 @@ def crew_size_per_title(principals: DataFrame) -> DataFrame:
     """Distinct people, cast and crew per credited title (a person may count as both)."""
     cat = F.col("category")
     per_person = (clean_principals(principals).groupBy("tconst", "nconst")
-                  .agg(F.max(cat.isin(*CAST_CATEGORIES).cast("int")).alias("_cast"),
+                  .agg(F.max(F.coalesce(cat.isin(*CAST_CATEGORIES), F.lit(False)).cast("int")).alias("_cast"),
                        F.max((cat.isNotNull() & ~cat.isin(*CAST_CATEGORIES)).cast("int")).alias("_crew")))
     return per_person.groupBy("tconst").agg(F.count(F.lit(1)).alias("people"),
                                             F.sum("_cast").cast("long").alias("cast"),
@@ -195,3 +196,65 @@ def duplicate_person_names_job(spark: SparkSession, tables_dir: str) -> DataFram
 def director_rating_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return director_rating_summary(_t(spark, tables_dir, "title_principals"), _t(spark, tables_dir, "title_basics"),
                                    _t(spark, tables_dir, "title_ratings"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB over the staged tables), compared with the jobs in the tests.
+
+CLEAN_NAMES_SQL = with_cleaned("""
+SELECT nconst, primaryName, birthYear, deathYear, string_split(primaryProfession, ',') AS primaryProfession,
+       string_split(knownForTitles, ',') AS knownForTitles
+FROM clean_names""")
+CLEAN_PRINCIPALS_SQL = with_cleaned("SELECT * FROM clean_principals")
+TITLE_CREDITS_SQL = with_cleaned("""
+SELECT p.tconst, p.ordering, p.nconst, p.category, p.job, p.characters,
+       (SELECT min(n.primaryName) FROM clean_names n WHERE n.nconst = p.nconst) AS primaryName
+FROM clean_principals p WHERE p.tconst IN (SELECT tconst FROM clean_basics)""")
+PERSON_CREDIT_COUNTS_SQL = with_cleaned("""
+SELECT nconst, category, count(*) AS credits, count(DISTINCT tconst) AS titles
+FROM clean_principals GROUP BY nconst, category""")
+PERSON_FILMOGRAPHY_SQL = with_cleaned("""
+SELECT p.nconst, list_sort(list(DISTINCT p.tconst)) AS titles, count(DISTINCT p.tconst) AS title_count,
+       min(b.startYear) AS first_year, max(b.startYear) AS last_year
+FROM (SELECT DISTINCT nconst, tconst FROM title_principals) p
+LEFT JOIN clean_basics b ON b.tconst = p.tconst
+GROUP BY p.nconst""")
+_KNOWN_FOR = """
+known AS (
+  SELECT n.nconst, CAST(u.pos AS INTEGER) AS position, u.tconst,
+         u.tconst IN (SELECT tconst FROM title_basics) AS is_title
+  FROM clean_names n,
+       LATERAL (SELECT generate_subscripts(string_split(n.knownForTitles, ','), 1) AS pos,
+                       unnest(string_split(n.knownForTitles, ',')) AS tconst) u
+  WHERE n.knownForTitles IS NOT NULL)"""
+KNOWN_FOR_TITLES_SQL = with_cleaned(f", {_KNOWN_FOR.strip()}\nSELECT nconst, position, tconst, is_title FROM known")
+KNOWN_FOR_WITHOUT_CREDIT_SQL = with_cleaned(f""", {_KNOWN_FOR.strip()}
+SELECT DISTINCT k.nconst, k.tconst FROM known k
+WHERE k.is_title AND NOT EXISTS (
+  SELECT 1 FROM title_principals p WHERE p.tconst = k.tconst AND p.nconst = k.nconst)""")
+CREW_SIZE_PER_TITLE_SQL = with_cleaned("""
+SELECT tconst, count(DISTINCT nconst) AS people,
+       count(DISTINCT CASE WHEN category IN ('actor', 'actress', 'self') THEN nconst END) AS "cast",
+       count(DISTINCT CASE WHEN category IS NOT NULL AND category NOT IN ('actor', 'actress', 'self')
+                           THEN nconst END) AS crew
+FROM clean_principals GROUP BY tconst""")
+TOP_CREDITED_PEOPLE_SQL = with_cleaned("""
+SELECT CAST(row_number() OVER (ORDER BY credits DESC, nconst) AS INTEGER) AS rank, nconst, credits,
+       credits / (SELECT count(*) FROM clean_principals) AS share
+FROM (SELECT nconst, count(*) AS credits FROM clean_principals GROUP BY nconst)
+ORDER BY credits DESC, nconst LIMIT 20""")
+PEOPLE_PER_PROFESSION_SQL = with_cleaned("""
+SELECT profession, count(DISTINCT nconst) AS people
+FROM (SELECT nconst, unnest(string_split(primaryProfession, ',')) AS profession
+      FROM clean_names WHERE primaryProfession IS NOT NULL)
+GROUP BY profession""")
+PERSON_LIFESPAN_CHECK_SQL = with_cleaned("""
+SELECT DISTINCT nconst, primaryName, birthYear, deathYear FROM clean_names
+WHERE birthYear IS NOT NULL AND deathYear IS NOT NULL AND deathYear < birthYear""")
+DIRECTOR_RATING_SUMMARY_SQL = with_cleaned("""
+SELECT d.nconst, count(DISTINCT d.tconst) AS titles, sum(r.numVotes) AS votes,
+       sum(r.averageRating * r.numVotes) / sum(r.numVotes) AS weighted_rating
+FROM (SELECT DISTINCT nconst, tconst FROM clean_principals WHERE category = 'director') d
+JOIN (SELECT DISTINCT tconst, averageRating, numVotes FROM clean_ratings_deduped
+      WHERE tconst IN (SELECT tconst FROM clean_basics)) r ON r.tconst = d.tconst
+GROUP BY d.nconst""")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans.titles import clean_basics, clean_ratings, join_basics_ratings
+from marquee.plans.sql_text import with_cleaned
 from marquee.schemas import BASICS_RATINGS, CLEAN_BASICS
 from marquee.session import new_work_dir
 from marquee.sources.parquet import partition_layout, publish, read_published
@@ -42,3 +43,11 @@ def published_partition_read_job(spark: SparkSession, tables_dir: str) -> DataFr
                                  clean_ratings(read_table(spark, tables_dir, "title_ratings")))
     publish(joined, path, "titleType")
     return read_title_type(spark, path, "movie")
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB over the staged tables), compared with the jobs in the tests.
+
+PUBLISH_SINGLE_FILE_SQL = with_cleaned(
+    "SELECT titleType, CAST(1 AS INTEGER) AS files, count(*) AS rows FROM clean_basics GROUP BY titleType")
+PUBLISHED_PARTITION_READ_SQL = with_cleaned("SELECT * FROM basics_ratings WHERE titleType = 'movie'")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.text import NULL_MARKER
+from marquee.plans.sql_text import MARKER, with_cleaned
 from marquee.plans.titles import clean_basics, clean_ratings
 from marquee.schemas import STAGING
 from marquee.sources.tables import read_table
@@ -120,3 +121,51 @@ def orphan_principals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unrated_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unrated_titles(read_table(spark, tables_dir, "title_basics"), read_table(spark, tables_dir, "title_ratings"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB over the staged tables), compared with the jobs in the tests.
+
+
+def _profile_select(table: str, col: str, is_text: bool) -> str:
+    text_counts = (f"count(*) FILTER (WHERE \"{col}\" = {MARKER}), count(*) FILTER (WHERE \"{col}\" = '')"
+                   if is_text else "0, 0")
+    return (f"SELECT '{table}', '{col}', count(*), count(*) - count(\"{col}\"), {text_counts}, "
+            f"count(DISTINCT \"{col}\") FROM {table}")
+
+
+DATA_QUALITY_PROFILE_SQL = (
+    "SELECT * FROM (\n" + "\nUNION ALL ".join(
+        _profile_select(t, f.name, isinstance(f.dataType, T.StringType))
+        for t, schema in STAGING.items() for f in schema.fields)
+    + "\n) AS p(table_name, column_name, rows, nulls, markers, empties, distinct_values)")
+
+DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows, "
+    f"(SELECT count(DISTINCT {s.fields[0].name}) FROM {t}) AS distinct_ids"
+    for t, s in STAGING.items())
+
+CONFLICTING_TITLE_ROWS_SQL = """
+SELECT tconst, count(DISTINCT (tconst, titleType, primaryTitle, originalTitle, isAdult, startYear, endYear,
+                               runtimeMinutes, genres)) AS versions, count(*) AS rows
+FROM title_basics GROUP BY tconst
+HAVING count(DISTINCT (tconst, titleType, primaryTitle, originalTitle, isAdult, startYear, endYear,
+                       runtimeMinutes, genres)) >= 2"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT tconst, count(*) AS rows FROM title_ratings
+WHERE tconst NOT IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL)
+GROUP BY tconst"""
+
+ORPHAN_PRINCIPALS_SQL = """
+SELECT 'title' AS kind, tconst AS id, count(*) AS rows FROM title_principals
+WHERE tconst NOT IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL) GROUP BY tconst
+UNION ALL
+SELECT 'person', nconst, count(*) FROM title_principals
+WHERE nconst NOT IN (SELECT nconst FROM name_basics WHERE nconst IS NOT NULL) GROUP BY nconst"""
+
+UNRATED_TITLES_SQL = with_cleaned("""
+SELECT tconst, count(*) AS basics_rows FROM clean_basics
+WHERE tconst NOT IN (SELECT tconst FROM clean_ratings) GROUP BY tconst""")

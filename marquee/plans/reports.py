@@ -14,6 +14,7 @@ from marquee.functions.text import NULL_MARKER, normalise_text
 from marquee.operators.cleaning import distinct_rows, sentinel_to_null
 from marquee.operators.ranking import rank_by_histogram, stratified_sample, top_k_per_group
 from marquee.plans.people import clean_principals
+from marquee.plans.sql_text import MARKER, with_cleaned
 from marquee.plans.titles import clean_akas, clean_basics, clean_ratings, join_basics_ratings
 from marquee.sources.tables import read_table
 
@@ -199,3 +200,74 @@ def duplicate_title_groups_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def sample_titles_per_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sample_titles_per_type(_t(spark, tables_dir, "title_basics"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB over the staged tables), compared with the jobs in the tests.
+
+_GENRES = "unnest(string_split(genres, ','))"
+GENRE_TITLE_COUNTS_SQL = with_cleaned(f"""
+SELECT genre, titleType, count(DISTINCT tconst) AS titles
+FROM (SELECT tconst, titleType, {_GENRES} AS genre FROM clean_basics
+      WHERE genres IS NOT NULL AND genres <> {MARKER})
+GROUP BY genre, titleType""")
+GENRE_RATING_SUMMARY_SQL = with_cleaned(f"""
+SELECT genre, count(DISTINCT tconst) AS titles, sum(numVotes) AS votes,
+       sum(averageRating * numVotes) / sum(numVotes) AS weighted_rating
+FROM (SELECT DISTINCT genre, tconst, averageRating, numVotes FROM (
+        SELECT b.tconst, r.averageRating, r.numVotes, unnest(string_split(b.genres, ',')) AS genre
+        FROM clean_basics_deduped b JOIN clean_ratings_deduped r ON r.tconst = b.tconst
+        WHERE b.genres IS NOT NULL AND b.genres <> {MARKER}))
+GROUP BY genre""")
+TITLES_PER_YEAR_SQL = with_cleaned("""
+SELECT startYear, titleType, count(DISTINCT tconst) AS titles, count(*) AS rows
+FROM clean_basics GROUP BY startYear, titleType""")
+TOP_RATED_PER_TYPE_SQL = with_cleaned("""
+SELECT titleType, CAST(rank AS INTEGER) AS rank, tconst, primaryTitle, averageRating, numVotes FROM (
+  SELECT *, row_number() OVER (PARTITION BY titleType
+                               ORDER BY averageRating DESC, numVotes DESC, tconst, primaryTitle) AS rank
+  FROM (SELECT DISTINCT tconst, titleType, primaryTitle, averageRating, numVotes FROM basics_ratings
+        WHERE numVotes >= 1000))
+WHERE rank <= 10""")
+RATING_RANK_WITHIN_TYPE_SQL = with_cleaned("""
+SELECT tconst, titleType, averageRating, numVotes, CAST(rating_rank AS INTEGER) AS rating_rank,
+       CASE WHEN n = 1 THEN 0.0 ELSE (rating_rank - 1) / (n - 1) END AS percentile
+FROM (SELECT *, rank() OVER (PARTITION BY titleType ORDER BY averageRating DESC) AS rating_rank,
+             count(*) OVER (PARTITION BY titleType) AS n
+      FROM (SELECT DISTINCT tconst, titleType, averageRating, numVotes FROM basics_ratings))""")
+AKAS_REGION_LANGUAGE_COUNTS_SQL = with_cleaned("""
+SELECT region, language, count(*) AS aliases, count(DISTINCT titleId) AS titles
+FROM akas_unmarked GROUP BY region, language""")
+ALIAS_TYPE_COUNTS_SQL = with_cleaned("""
+SELECT type, count(*) AS occurrences, count(DISTINCT list_id) AS titles
+FROM (SELECT row_number() OVER () AS list_id, types FROM clean_akas), unnest(types) AS u(type)
+GROUP BY type""")
+ORIGINAL_FLAG_MISMATCH_SQL = with_cleaned("""
+SELECT DISTINCT titleId, ordering, types, isOriginalTitle FROM akas_unmarked
+WHERE (isOriginalTitle <> 0 AND types <> 'original') OR (types = 'original' AND isOriginalTitle = 0)""")
+RUNTIME_SUMMARY_BY_TYPE_SQL = with_cleaned("""
+SELECT titleType, count(DISTINCT tconst) AS titles, count(runtimeMinutes) AS timed_rows,
+       min(runtimeMinutes) AS min_runtime, max(runtimeMinutes) AS max_runtime,
+       avg(runtimeMinutes) AS mean_runtime
+FROM clean_basics_deduped GROUP BY titleType""")
+OPEN_SERIES_SQL = with_cleaned("""
+SELECT DISTINCT tconst, titleType, primaryTitle, startYear FROM clean_basics
+WHERE titleType IN ('tvSeries', 'tvMiniSeries') AND endYear = 2200""")
+CREDITS_BY_CATEGORY_PIVOT_SQL = with_cleaned("""
+SELECT t.titleType,
+       count(*) FILTER (WHERE p.category = 'actor') AS actor,
+       count(*) FILTER (WHERE p.category = 'actress') AS actress,
+       count(*) FILTER (WHERE p.category = 'self') AS self,
+       count(*) FILTER (WHERE p.category = 'director') AS director,
+       count(*) FILTER (WHERE p.category = 'writer') AS writer,
+       count(*) FILTER (WHERE p.category = 'producer') AS producer,
+       count(*) FILTER (WHERE p.tconst IS NOT NULL AND (p.category IS NULL OR p.category NOT IN
+             ('actor', 'actress', 'self', 'director', 'writer', 'producer'))) AS other
+FROM (SELECT DISTINCT tconst, titleType FROM clean_basics) t
+LEFT JOIN clean_principals p ON p.tconst = t.tconst
+GROUP BY t.titleType""")
+TITLE_COUNTS_ROLLUP_SQL = with_cleaned(""",
+d AS (SELECT tconst, titleType, CAST(floor(startYear / 10) * 10 AS INTEGER) AS decade FROM clean_basics)
+SELECT 'type_decade' AS level, titleType, decade, count(DISTINCT tconst) AS titles FROM d GROUP BY titleType, decade
+UNION ALL SELECT 'type', titleType, NULL, count(DISTINCT tconst) FROM d GROUP BY titleType
+UNION ALL SELECT 'all', NULL, NULL, count(DISTINCT tconst) FROM d""")

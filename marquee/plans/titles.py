@@ -44,6 +44,7 @@ from marquee.schemas import (
     CLEAN_BASICS_COLUMNS,
     CLEAN_RATINGS,
 )
+from marquee.plans.sql_text import with_cleaned
 from marquee.session import new_work_dir
 from marquee.sources.parquet import publish, read_published
 from marquee.sources.tables import read_table
@@ -173,3 +174,25 @@ def basics_akas_ratings_deduped_job(spark: SparkSession, tables_dir: str) -> Dat
     return join_basics_akas_ratings(clean_basics(read_table(spark, tables_dir, "title_basics"), dedupe=True),
                                     clean_akas(read_table(spark, tables_dir, "title_akas")),
                                     clean_ratings(read_table(spark, tables_dir, "title_ratings"), dedupe=True))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB over the staged tables), compared with the jobs in the tests.
+
+CLEAN_BASICS_SQL = with_cleaned("SELECT * FROM clean_basics")
+CLEAN_BASICS_DEDUPED_SQL = with_cleaned("SELECT * FROM clean_basics_deduped")
+QUARANTINE_MISSING_START_SQL = with_cleaned("SELECT * FROM typed_basics WHERE startYear IS NULL")
+CLEAN_RATINGS_SQL = with_cleaned("SELECT * FROM clean_ratings")
+CLEAN_RATINGS_DEDUPED_SQL = with_cleaned("SELECT * FROM clean_ratings_deduped")
+CLEAN_AKAS_SQL = with_cleaned("SELECT * FROM clean_akas")
+BASICS_RATINGS_SQL = with_cleaned("SELECT * FROM basics_ratings")
+BASICS_AKAS_SQL = with_cleaned("""
+SELECT b.tconst, b.titleType, b.primaryTitle, b.originalTitle, b.startYear, b.endYear, a.types
+FROM clean_basics b JOIN clean_akas a ON a.titleId = b.tconst""")
+_TRIPLE_SQL = """
+SELECT b.tconst, b.titleType, b.primaryTitle, b.originalTitle, b.startYear, b.endYear,
+       r.averageRating, r.numVotes, a.types
+FROM {basics} b JOIN clean_akas a ON a.titleId = b.tconst JOIN {ratings} r ON r.tconst = b.tconst"""
+BASICS_AKAS_RATINGS_SQL = with_cleaned(_TRIPLE_SQL.format(basics="clean_basics", ratings="clean_ratings"))
+BASICS_AKAS_RATINGS_DEDUPED_SQL = with_cleaned(
+    _TRIPLE_SQL.format(basics="clean_basics_deduped", ratings="clean_ratings_deduped"))
