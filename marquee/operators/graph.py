@@ -6,15 +6,16 @@ pass values person -> title -> person with two aggregations per step.  That keep
 step linear in the number of credits even for a person credited on a tenth of all rows.
 
 Every loop is driven from the Spark driver with one small action per iteration (a count
-or a sum), and each iteration's state is written with a reliable ``checkpoint()`` into the
-session's shared checkpoint folder: lineage stays one iteration deep and a lost executor
-costs at most the current iteration.
+or a sum).  Iteration state is persisted, and every few iterations written with a reliable
+``checkpoint()`` into the session's shared checkpoint folder, so lineage stays a few
+iterations deep and a lost executor costs at most those iterations.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from marquee.session import checkpoint_root
 
@@ -48,29 +49,80 @@ def co_occurrence_pairs(edges: DataFrame, item: str = "tconst", node: str = "nco
             .where(F.col("shared") >= min_shared))
 
 
+class _Layouts:
+    """The edge list cached twice, hash-partitioned by node and by item.
+
+    With the iteration state also partitioned by node into the same number of partitions,
+    each propagation step needs exactly two shuffles (one keyed by item, one by node);
+    the joins against the cached layouts are co-partitioned and move no edge.
+    """
+
+    def __init__(self, edges: DataFrame, item: str, node: str):
+        spark = edges.sparkSession
+        self.parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.item, self.node = item, node
+        self.by_node = edges.repartition(self.parts, node).persist(StorageLevel.MEMORY_AND_DISK)
+        self.by_item = edges.repartition(self.parts, item).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def by_node_state(self, df: DataFrame) -> DataFrame:
+        return df.repartition(self.parts, self.node)
+
+    def release(self) -> None:
+        self.by_node.unpersist()
+        self.by_item.unpersist()
+
+
+class _State:
+    """Iteration state kept persisted, with a reliable checkpoint every few iterations so
+    that recovery after a lost executor never replays more than that many steps."""
+
+    def __init__(self, every: int):
+        self.every, self.steps, self.held = every, 0, []
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        self.steps += 1
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        if self.steps % self.every == 0:
+            df = _cut(df)
+            self.release()
+        self.held.append(df)
+        return df
+
+    def release(self) -> None:
+        for df in self.held:
+            df.unpersist()
+        self.held = []
+
+
 def connected_components(edges: DataFrame, item: str = "tconst", node: str = "nconst",
-                         max_iterations: int = 1000) -> DataFrame:
+                         max_iterations: int = 1000, checkpoint_every: int = 4) -> DataFrame:
     """(node, component) where component is the smallest node id reachable from the node.
 
     Min-label propagation on the bipartite graph: each item takes the least label of its
     nodes, each node the least label of its items, until no label changes.
     """
-    labels = edges.select(node).distinct().withColumn("component", F.col(node))
-    labels = _cut(labels)
-    for _ in range(max_iterations):
-        item_label = (edges.join(labels, node, "inner").groupBy(item)
-                      .agg(F.min("component").alias("_item_label")))
-        offered = (edges.join(item_label, item, "inner").groupBy(node)
-                   .agg(F.min("_item_label").alias("_offered")))
-        updated = (labels.join(offered, node, "left")
-                   .select(node, F.col("component").alias("_old"),
-                           F.least("component", F.coalesce("_offered", "component")).alias("component")))
-        updated = _cut(updated)
-        changed = updated.where(F.col("_old") != F.col("component")).count()
-        labels = updated.select(node, "component")
-        if changed == 0:
-            break
-    return labels
+    layouts = _Layouts(edges, item, node)
+    state = _State(checkpoint_every)
+    labels = state.advance(layouts.by_node_state(
+        layouts.by_node.select(node).distinct().withColumn("component", F.col(node))))
+    try:
+        for _ in range(max_iterations):
+            item_label = (layouts.by_node.join(labels, node, "inner").groupBy(item)
+                          .agg(F.min("component").alias("_item_label")))
+            offered = (layouts.by_item.join(item_label, item, "inner").groupBy(node)
+                       .agg(F.min("_item_label").alias("_offered")))
+            updated = labels.join(offered, node, "left").select(
+                node, F.least("component", F.coalesce("_offered", "component")).alias("component"),
+                (F.col("_offered") < F.col("component")).alias("_changed"))
+            updated = state.advance(updated)
+            changed = updated.where("_changed").count()
+            labels = updated.select(node, "component")
+            if changed == 0:
+                break
+        return _cut(labels)
+    finally:
+        state.release()
+        layouts.release()
 
 
 def hops_from(edges: DataFrame, source: str, item: str = "tconst", node: str = "nconst",
@@ -96,41 +148,49 @@ def hops_from(edges: DataFrame, source: str, item: str = "tconst", node: str = "
 
 
 def weighted_page_rank(edges: DataFrame, item: str = "tconst", node: str = "nconst",
-                       damping: float = 0.85, tolerance: float = 1e-6,
-                       max_iterations: int = 500) -> DataFrame:
+                       damping: float = 0.85, tolerance: float = 1e-5, max_iterations: int = 500,
+                       checkpoint_every: int = 4) -> DataFrame:
     """(node, rank): stationary random-walk rank on the co-credit graph.
 
     The link weight of two nodes is the number of items they share; W(b) is the sum of b's
     weights.  With x(b) = rank(b) / W(b) and S(t) the sum of x over item t's nodes, the
     weighted in-flow of node a is  sum over a's items of S(t)  minus  (items of a) * x(a),
     which is computed from the edge list without forming any node pair.  Nodes without
-    links spread their rank evenly over all N nodes.  Iterates until the largest relative
-    change of a rank is below ``tolerance``.
+    links spread their rank evenly over all N nodes.
+
+    Iterates until the largest relative change of any rank is below ``tolerance``; the
+    remaining error is then about ``tolerance * damping / (1 - damping)`` relative.
+    One action per iteration returns both that change and the next unlinked mass.
     """
-    item_size = edges.groupBy(item).agg(F.count(F.lit(1)).alias("_k"))
-    nodes = (edges.join(item_size, item, "inner").groupBy(node)
-             .agg(F.count(F.lit(1)).alias("_items"), F.sum(F.col("_k") - 1).alias("_w")))
-    nodes = _cut(nodes)
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(node, F.lit(None).cast("double").alias("rank"))
-    ranks = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
-    for _ in range(max_iterations):
-        stats = ranks.agg(F.sum(F.when(F.col("_w") == 0, F.col("rank")).otherwise(0.0)).alias("d")).first()
-        dangling = float(stats["d"] or 0.0)
-        x = ranks.where(F.col("_w") > 0).select(node, (F.col("rank") / F.col("_w")).alias("_x"))
-        item_sum = edges.join(x, node, "inner").groupBy(item).agg(F.sum("_x").alias("_s"))
-        inflow = edges.join(item_sum, item, "inner").groupBy(node).agg(F.sum("_s").alias("_in"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        nxt = (ranks.join(inflow, node, "left")
-               .select(node, "_items", "_w", F.col("rank").alias("_old"),
-                       (F.lit(base) + F.lit(damping) * (
-                           F.coalesce("_in", F.lit(0.0))
-                           - F.when(F.col("_w") > 0, F.col("_items") * F.col("rank") / F.col("_w"))
-                           .otherwise(0.0))).alias("rank")))
-        nxt = _cut(nxt)
-        delta = nxt.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("m")).first()["m"]
-        ranks = nxt.drop("_old")
-        if delta < tolerance:
-            break
-    return ranks.select(node, "rank")
+    layouts = _Layouts(edges, item, node)
+    state = _State(checkpoint_every)
+    try:
+        item_size = layouts.by_item.groupBy(item).agg(F.count(F.lit(1)).alias("_k"))
+        nodes = (layouts.by_item.join(item_size, item, "inner").groupBy(node)
+                 .agg(F.count(F.lit(1)).alias("_items"), F.sum(F.col("_k") - 1).alias("_w")))
+        nodes = _cut(layouts.by_node_state(nodes))
+        n = nodes.count()
+        if n == 0:
+            return nodes.select(node, F.lit(None).cast("double").alias("rank"))
+        ranks = state.advance(nodes.withColumn("rank", F.lit(1.0 / n)))
+        unlinked = ranks.agg(F.sum(F.when(F.col("_w") == 0, F.col("rank")).otherwise(0.0)).alias("d")).first()["d"]
+        for _ in range(max_iterations):
+            x = ranks.where(F.col("_w") > 0).select(node, (F.col("rank") / F.col("_w")).alias("_x"))
+            item_sum = layouts.by_node.join(x, node, "inner").groupBy(item).agg(F.sum("_x").alias("_s"))
+            inflow = layouts.by_item.join(item_sum, item, "inner").groupBy(node).agg(F.sum("_s").alias("_in"))
+            base = (1.0 - damping) / n + damping * float(unlinked or 0.0) / n
+            own = F.when(F.col("_w") > 0, F.col("_items") * F.col("rank") / F.col("_w")).otherwise(0.0)
+            nxt = ranks.join(inflow, node, "left").select(
+                node, "_items", "_w", F.col("rank").alias("_old"),
+                (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) - own)).alias("rank"))
+            nxt = state.advance(nxt)
+            stats = nxt.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank")).alias("m"),
+                            F.sum(F.when(F.col("_w") == 0, F.col("rank")).otherwise(0.0)).alias("d")).first()
+            unlinked = stats["d"]
+            ranks = nxt.drop("_old")
+            if stats["m"] < tolerance:
+                break
+        return _cut(ranks.select(node, "rank"))
+    finally:
+        state.release()
+        layouts.release()

@@ -33,10 +33,11 @@ LOAD_RECORD = T.StructType([
 ])
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def _make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and parents) on the path's file system; an existing one is kept."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
 class StagingWarehouse:
@@ -56,14 +57,14 @@ class StagingWarehouse:
     # -- creation and reading ------------------------------------------------------------
 
     def create_tables(self) -> None:
-        """Create the five staging tables and the commit log if absent; existing rows stay."""
+        """Create the five staging tables and the commit log if absent; existing rows stay.
+
+        A table is its folder; every read applies the table's declared schema, so an empty
+        folder already reads as an empty table of the right shape.
+        """
         for table in STAGING:
-            if not _path_exists(self.spark, self.table_path(table)):
-                empty = self.spark.createDataFrame([], self.stored_schema(table))
-                empty.write.mode("ignore").partitionBy("load_id").parquet(self.table_path(table))
-        if not _path_exists(self.spark, f"{self.root}/{LOADS}"):
-            self.spark.createDataFrame([], LOAD_RECORD).write.mode("ignore").partitionBy("load_id").parquet(
-                f"{self.root}/{LOADS}")
+            _make_dirs(self.spark, self.table_path(table))
+        _make_dirs(self.spark, f"{self.root}/{LOADS}")
 
     def load_records(self) -> DataFrame:
         return self.spark.read.schema(LOAD_RECORD).parquet(f"{self.root}/{LOADS}")
