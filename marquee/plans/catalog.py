@@ -4,7 +4,8 @@ published datasets out.
 Order of work:
 
 1. Clean the three staged tables and publish ``basics`` (by title type), ``ratings`` and
-   ``akas``.  Each is computed from one scan of its staged table.
+   ``akas``.  Each is computed from one scan of its staged table; the three writes are
+   independent and are submitted together.
 2. Build the three joins from the *published* clean datasets.  Reading them back cuts the
    lineage at a durable copy, so a lost executor costs a re-read of clean Parquet rather
    than a re-run of the cleaning, and the scans are pruned to the joined columns.
@@ -33,7 +34,7 @@ from marquee.plans.titles import (
 )
 from marquee.schemas import PUBLISHED
 from marquee.session import new_work_dir
-from marquee.sources.parquet import publish, read_published
+from marquee.sources.parquet import publish, read_published, run_together
 from marquee.sources.tables import read_table
 
 
@@ -55,19 +56,19 @@ def refresh_catalog(spark: SparkSession, basics: DataFrame, ratings: DataFrame,
     """Clean, join and publish the six datasets under ``out_dir``."""
     result = RefreshResult(out_dir=out_dir, quarantine=quarantine_missing_start(basics))
 
-    def _write(name: str, df: DataFrame) -> None:
-        publish(df, result.path(name), PUBLISHED[name][1])
+    def _write(name: str, df: DataFrame):
+        return lambda: publish(df, result.path(name), PUBLISHED[name][1])
 
-    _write("basics", clean_basics(basics, dedupe=dedupe))
-    _write("ratings", clean_ratings(ratings, dedupe=dedupe))
-    _write("akas", clean_akas(akas))
+    run_together(_write("basics", clean_basics(basics, dedupe=dedupe)),
+                 _write("ratings", clean_ratings(ratings, dedupe=dedupe)),
+                 _write("akas", clean_akas(akas)))
 
     clean_b = result.read(spark, "basics")
     clean_r = result.read(spark, "ratings")
     clean_a = result.read(spark, "akas")
-    _write("basics_ratings", join_basics_ratings(clean_b, clean_r))
-    _write("basics_akas", join_basics_akas(clean_b, clean_a))
-    _write("basics_akas_ratings", join_basics_akas_ratings(clean_b, clean_a, clean_r))
+    run_together(_write("basics_ratings", join_basics_ratings(clean_b, clean_r)),
+                 _write("basics_akas", join_basics_akas(clean_b, clean_a)),
+                 _write("basics_akas_ratings", join_basics_akas_ratings(clean_b, clean_a, clean_r)))
     return result
 
 

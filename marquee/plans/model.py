@@ -34,15 +34,15 @@ def title_features(basics: DataFrame, principals: DataFrame) -> DataFrame:
                           carry=["isAdult"])
     genres = F.when(F.col("genres").isNull() | (F.col("genres") == NULL_MARKER), F.array().cast("array<string>")) \
         .otherwise(F.split("genres", ","))
-    credits = clean_principals(principals).select("tconst", "nconst", "category").distinct()
-    experience = credits.groupBy("nconst").agg(F.count_distinct("tconst").alias("_titles"))
+    credits = clean_principals(principals).select("tconst", "nconst", "category")
     cat = F.col("category")
-    per_title = (credits.join(experience, "nconst", "inner").groupBy("tconst")
-                 .agg(F.count_distinct("nconst").alias("people"),
-                      F.count_distinct(F.when(cat.isin(*CAST_CATEGORIES), F.col("nconst"))).alias("cast"),
-                      F.count_distinct(F.when(cat.isNotNull() & ~cat.isin(*CAST_CATEGORIES),
-                                              F.col("nconst"))).alias("crew"),
-                      F.avg("_titles").alias("crew_experience")))
+    per_person_title = credits.groupBy("tconst", "nconst").agg(
+        F.max(F.coalesce(cat.isin(*CAST_CATEGORIES), F.lit(False)).cast("int")).alias("_cast"),
+        F.max((cat.isNotNull() & ~cat.isin(*CAST_CATEGORIES)).cast("int")).alias("_crew"))
+    experience = per_person_title.groupBy("nconst").agg(F.count(F.lit(1)).alias("_titles"))
+    per_title = (per_person_title.join(experience, "nconst", "inner").groupBy("tconst")
+                 .agg(F.count(F.lit(1)).alias("people"), F.sum("_cast").alias("cast"),
+                      F.sum("_crew").alias("crew"), F.avg("_titles").alias("crew_experience")))
     return (titles.join(per_title, "tconst", "left")
             .select("tconst", "titleType", "primaryTitle", genres.alias("genre_list"),
                     F.col("startYear").cast("double").alias("startYear"),
@@ -57,7 +57,7 @@ def rating_labels(ratings: DataFrame) -> DataFrame:
     return clean_ratings(ratings, dedupe=True).groupBy("tconst").agg(F.avg("averageRating").alias("label"))
 
 
-def rating_pipeline(max_iter: int = 40, max_depth: int = 4, step_size: float = 0.05,
+def rating_pipeline(max_iter: int = 20, max_depth: int = 4, step_size: float = 0.1,
                     min_per_leaf: int = 50, seed: int = 7) -> Pipeline:
     """Feature stages and a conservatively regularised boosted-tree learner: shallow trees,
     a small step, large leaves and row subsampling keep it near the mean where the

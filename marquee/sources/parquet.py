@@ -8,6 +8,9 @@ tasks instead of one, while each task writes files for few folders.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,3 +53,20 @@ def partition_layout(spark: SparkSession, path: str, partition_by: str) -> DataF
              .option("recursiveFileLookup", "true").load(path).select("path"))
     folder = F.regexp_extract("path", rf"/{partition_by}=([^/]*)/[^/]*$", 1)
     return files.groupBy(folder.alias(partition_by)).agg(F.count(F.lit(1)).cast("int").alias("files"))
+
+
+def run_together(*jobs: Callable[[], None], max_workers: int | None = None) -> None:
+    """Run independent Spark actions from concurrent driver threads.
+
+    Small outputs leave most task slots idle while their job runs; submitted together, the
+    scheduler fills those slots with the other jobs' tasks.  On a saturated cluster this
+    changes nothing.  The first failure is raised after all jobs have ended.
+    """
+    if len(jobs) <= 1:
+        for job in jobs:
+            job()
+        return
+    with ThreadPoolExecutor(max_workers=max_workers or len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+    for future in futures:
+        future.result()

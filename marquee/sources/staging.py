@@ -23,6 +23,7 @@ from pyspark.storagelevel import StorageLevel
 
 from marquee.schemas import STAGING
 from marquee.sources.landed import LINE_COLUMNS, data_lines, file_manifest, parse_fields
+from marquee.sources.parquet import run_together
 
 LOADS = "_loads"
 LOAD_RECORD = T.StructType([
@@ -103,11 +104,13 @@ class StagingWarehouse:
         """Write the rows of ``files`` for load ``load_id`` (not yet visible)."""
         rows = data_lines(lines.join(files.select("file_path"), "file_path", "left_semi"))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+
+        def write(table: str):
+            parsed = parse_fields(rows.where(F.col("table_name") == table), table)
+            return lambda: parsed.write.mode("overwrite").parquet(f"{self.table_path(table)}/load_id={load_id}")
+
         try:
-            for table in STAGING:
-                parsed = parse_fields(rows.where(F.col("table_name") == table), table)
-                (parsed.write.mode("overwrite")
-                 .parquet(f"{self.table_path(table)}/load_id={load_id}"))
+            run_together(*[write(t) for t in STAGING])
         finally:
             rows.unpersist()
 
