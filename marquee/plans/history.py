@@ -33,15 +33,17 @@ def is_valid(rating: str = "averageRating", votes: str = "numVotes") -> Column:
     return (F.col(rating) > 0) & (F.col(votes) > 0)
 
 
-def current_snapshot_versions(updates: DataFrame) -> DataFrame:
+def current_snapshot_versions(updates: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
     """One chosen valid version per (tconst, snapshot_ts), with restatement and copy counts.
 
-    The rows are shuffled once by (tconst, snapshot_ts); both aggregation levels (per
-    distinct row, then per key) reuse that partitioning.  A (title, week) key holds only a
-    handful of rows, so the lack of a map-side combine costs nothing.
+    The rows are shuffled once, by (tconst, snapshot_ts) unless ``cluster_by`` names a
+    coarser key; both aggregation levels (per distinct row, then per key) reuse that
+    partitioning.  A (title, week) key holds only a handful of rows, so the lack of a
+    map-side combine costs nothing.  Jobs that go on to window per title cluster by
+    ``tconst`` alone, so the window needs no second shuffle.
     """
     cols = ["tconst", "snapshot_ts", "averageRating", "numVotes", "loaded_at"]
-    per_row = (updates.repartition(*[F.col(c) for c in KEY])
+    per_row = (updates.repartition(*[F.col(c) for c in (cluster_by or KEY)])
                .groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_valid", is_valid()))
     chosen = F.max(F.when(F.col("_valid"), F.struct("loaded_at", "numVotes", "averageRating")))
@@ -53,14 +55,14 @@ def current_snapshot_versions(updates: DataFrame) -> DataFrame:
 
 
 def rating_history_intervals(updates: DataFrame) -> DataFrame:
-    versions = current_snapshot_versions(updates)
+    versions = current_snapshot_versions(updates, cluster_by=["tconst"])
     w = Window.partitionBy("tconst").orderBy("snapshot_ts")
     return versions.select("tconst", F.col("snapshot_ts").alias("valid_from"),
                            F.lead("snapshot_ts").over(w).alias("valid_to"), "averageRating", "numVotes")
 
 
 def rating_change_alerts(updates: DataFrame, threshold: float = 1.0) -> DataFrame:
-    versions = current_snapshot_versions(updates)
+    versions = current_snapshot_versions(updates, cluster_by=["tconst"])
     w = Window.partitionBy("tconst").orderBy("snapshot_ts")
     moved = versions.select("tconst", "snapshot_ts", F.lag("averageRating").over(w).alias("previous_rating"),
                             "averageRating")

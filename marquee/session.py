@@ -22,6 +22,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for a cluster run over ``input_bytes`` of staged data.
+
+    Shuffles get enough partitions that each holds about ``target_partition_bytes`` of the
+    input (at least three waves of tasks over all cores); adaptive execution then merges
+    small ones and splits skewed ones at run time.  File splits match the same size, so a
+    scan task and a shuffle task do comparable work and both fit executor memory.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    size = str(target_partition_bytes)
+    return dict(RECOMMENDED_CONF, **{
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    })
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "marquee",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings; meant for local runs and tests."""

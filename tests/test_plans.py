@@ -35,3 +35,24 @@ def test_no_cartesian_products(spark, sf0001):
                reports.rating_rank_within_type(basics, read_table(spark, sf0001, "title_ratings")),
                reports.sample_titles_per_type(basics)):
         assert "CartesianProduct" not in _plan(df) and "BroadcastNestedLoopJoin" not in _plan(df)
+
+
+def _exchanges(df) -> int:
+    return _plan(df).count("Exchange hashpartitioning")
+
+
+def test_snapshot_jobs_shuffle_once(spark, sf0001):
+    from marquee.plans import history
+
+    updates = read_table(spark, sf0001, "rating_updates")
+    for df in (history.current_snapshot_versions(updates), history.rating_history_intervals(updates),
+               history.rating_change_alerts(updates)):
+        assert _exchanges(df) == 1
+
+
+def test_cluster_conf_sizes_partitions_from_input():
+    from marquee.session import cluster_conf
+
+    conf = cluster_conf(input_bytes=100 << 40, total_cores=8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert cluster_conf(input_bytes=1 << 20, total_cores=16)["spark.sql.shuffle.partitions"] == "48"
