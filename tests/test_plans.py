@@ -38,7 +38,8 @@ def test_no_cartesian_products(spark, sf0001):
 
 
 def _exchanges(df) -> int:
-    return _plan(df).count("Exchange hashpartitioning")
+    simple = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+    return simple.count("Exchange hashpartitioning")
 
 
 def test_snapshot_jobs_shuffle_once(spark, sf0001):
