@@ -72,7 +72,7 @@ def reads_as_nan(c: Column | str) -> Column:
 
 def split_list(c: Column | str, sep: str = ",") -> Column:
     """Split a delimited text into an array, pieces unchanged and in stored order; NULL stays NULL."""
-    return F.split(_col(c), _regex_literal(sep), -1)
+    return F.split(_col(c), regex_literal(sep), -1)
 
 
 def normalise_text(c: Column | str) -> Column:
@@ -107,5 +107,6 @@ def route_table_name(path: Column | str, tables: tuple[str, ...] = STAGING_TABLE
     return F.try_element_at(known, F.lit(1))
 
 
-def _regex_literal(text: str) -> str:
+def regex_literal(text: str) -> str:
+    """``text`` with regular-expression metacharacters escaped."""
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)

@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.text import NULL_MARKER, parse_decimal, parse_int, parse_tinyint, route_table_name
+from marquee.functions.text import (
+    NULL_MARKER,
+    parse_decimal,
+    parse_int,
+    parse_tinyint,
+    regex_literal,
+    route_table_name,
+)
 from marquee.schemas import STAGING, TSV_LINES
 
 LINE_COLUMNS = ["file_path", "line_no"]
@@ -89,6 +96,20 @@ def bad_lines(lines: DataFrame) -> DataFrame:
             .select("file_path", "line_no", "table_name", "reason"))
 
 
+def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under a landing folder with its size and the staging table it routes to.
+
+    The listing is a file-source scan that reads no file content; routing uses the path
+    below ``root``.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .select("path", "length"))
+    prefix = root.rstrip("/").split("://")[-1].lstrip("/") + "/"
+    relative = F.regexp_replace("path", r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*" + regex_literal(prefix), "")
+    return files.select(relative.alias("file_path"), "path", "length",
+                        route_table_name(relative).alias("table_name"))
+
+
 def scan_tsv(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
     """Read landed tab-separated files of ``table`` directly, as a split, parallel scan.
 

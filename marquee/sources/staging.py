@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from marquee.schemas import STAGING
-from marquee.sources.landed import LINE_COLUMNS, data_lines, file_manifest, parse_fields
+from marquee.sources.landed import LINE_COLUMNS, data_lines, file_manifest, list_landed_files, parse_fields, scan_tsv
 from marquee.sources.parquet import run_together
 
 LOADS = "_loads"
@@ -114,10 +114,10 @@ class StagingWarehouse:
         finally:
             rows.unpersist()
 
-    def commit_load(self, files: DataFrame, load_id: str) -> None:
+    def commit_load(self, files: DataFrame, load_id: str, tables: list[str] | None = None) -> None:
         """Record every file of the load with its row count; this makes the load visible."""
-        counts = []
-        for table in STAGING:
+        counts = [self.spark.createDataFrame([], "file_path string, rows bigint")]
+        for table in tables if tables is not None else STAGING:
             written = self.spark.read.schema(self.stored_schema(table)).parquet(
                 f"{self.table_path(table)}/load_id={load_id}")
             counts.append(written.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows")))
@@ -128,6 +128,33 @@ class StagingWarehouse:
                   .select("file_path", "table_name", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
         record.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{LOADS}/load_id={load_id}")
 
+    def load_folder(self, root: str, resume: bool = False, load_id: str | None = None) -> DataFrame:
+        """Append the files of a landing folder, each table read by a split, parallel TSV scan.
+
+        The routed file list (paths only) is gathered on the driver to hand each table's
+        files to its scan, as any file source does when it lists its input.
+        """
+        self.create_tables()
+        load_id = load_id or uuid.uuid4().hex
+        files = list_landed_files(self.spark, root).where(F.col("table_name").isNotNull())
+        if resume:
+            files = files.join(self.load_records().select(F.col("file_path").alias("path")), "path", "left_anti")
+        listed = files.select("path", "table_name").collect()
+        by_table: dict[str, list[str]] = {}
+        for row in listed:
+            by_table.setdefault(row["table_name"], []).append(row["path"])
+
+        def write(table: str, paths: list[str]):
+            rows = scan_tsv(self.spark, paths, table).withColumn("line_no", F.lit(None).cast("long"))
+            return lambda: rows.select(*LINE_COLUMNS, *STAGING[table].fieldNames()).write.mode("overwrite").parquet(
+                f"{self.table_path(table)}/load_id={load_id}")
+
+        run_together(*[write(t, p) for t, p in by_table.items()])
+        manifest = self.spark.createDataFrame([(r["path"], r["table_name"]) for r in listed],
+                                              "file_path string, table_name string")
+        self.commit_load(manifest, load_id, tables=list(by_table))
+        return self.row_counts([load_id])
+
     def load(self, lines: DataFrame, resume: bool = False, load_id: str | None = None) -> DataFrame:
         """Append every routed file (or, with ``resume``, every file not yet committed).
 
