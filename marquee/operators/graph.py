@@ -148,7 +148,7 @@ def hops_from(edges: DataFrame, source: str, item: str = "tconst", node: str = "
 
 
 def weighted_page_rank(edges: DataFrame, item: str = "tconst", node: str = "nconst",
-                       damping: float = 0.85, tolerance: float = 1e-5, max_iterations: int = 500,
+                       damping: float = 0.85, tolerance: float = 1e-4, max_iterations: int = 500,
                        checkpoint_every: int = 4) -> DataFrame:
     """(node, rank): stationary random-walk rank on the co-credit graph.
 

@@ -29,7 +29,9 @@ def separation_from(principals: DataFrame, source: str = HOST) -> DataFrame:
     return hops_from(credit_edges(principals), source).select("nconst", F.col("hops").cast("int"))
 
 
-def person_rank(principals: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+def person_rank(principals: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """Random-walk rank per person; stopping at a largest relative step of ``tolerance``
+    bounds the remaining relative error by about ``tolerance * 0.85 / 0.15`` (under 0.1%)."""
     return weighted_page_rank(credit_edges(principals), damping=damping, tolerance=tolerance)
 
 
