@@ -50,23 +50,50 @@ def co_occurrence_pairs(edges: DataFrame, item: str = "tconst", node: str = "nco
 
 
 class _Layouts:
-    """The edge list cached twice, hash-partitioned by node and by item.
-
-    With the iteration state also partitioned by node into the same number of partitions,
-    each propagation step needs exactly two shuffles (one keyed by item, one by node);
-    the joins against the cached layouts are co-partitioned and move no edge.
+    """The edge list cached twice: by (node, salt) and by item.
+
+    Iteration state is keyed by node.  Each step joins it to the node layout without moving
+    any edge, aggregates by item (one shuffle), joins the item layout, and aggregates back
+    by node (a second shuffle, combined map-side).
+
+    A node with very many edges (a host credited on a tenth of all rows) would make one
+    partition of the node layout huge, and a join against a cached layout is never split by
+    adaptive execution.  So nodes whose degree exceeds a quarter of an average partition are
+    *hot*: their edges are spread over ``salts`` buckets by item, and their state rows are
+    copied once per bucket before the join.  Fewer than ``4 * partitions`` nodes can be hot
+    (their degrees sum to at most the edge count), which bounds the broadcast hot list.
     """
 
-    def __init__(self, edges: DataFrame, item: str, node: str):
+    def __init__(self, edges: DataFrame, item: str, node: str, salts: int = 32):
         spark = edges.sparkSession
         self.parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.item, self.node = item, node
-        self.by_node = edges.repartition(self.parts, node).persist(StorageLevel.MEMORY_AND_DISK)
+        self.item, self.node, self.salts = item, node, salts
+        degree = edges.groupBy(node).agg(F.count(F.lit(1)).alias("_degree"))
+        degree = degree.persist(StorageLevel.MEMORY_AND_DISK)
+        total = degree.agg(F.sum("_degree")).first()[0] or 0
+        threshold = max(1, total // (4 * self.parts))
+        hot = _cut(degree.where(F.col("_degree") > threshold).select(node, F.lit(True).alias("_hot")))
+        self.hot = F.broadcast(hot)
+        salted = edges.join(self.hot, node, "left").select(
+            item, node, F.when(F.col("_hot"), F.pmod(F.xxhash64(item), F.lit(salts))).otherwise(0).alias("_salt"))
+        self.by_node = salted.repartition(self.parts, node, "_salt").persist(StorageLevel.MEMORY_AND_DISK)
         self.by_item = edges.repartition(self.parts, item).persist(StorageLevel.MEMORY_AND_DISK)
+        degree.unpersist()
 
     def by_node_state(self, df: DataFrame) -> DataFrame:
         return df.repartition(self.parts, self.node)
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        """State rows keyed by node, copied once per salt bucket for hot nodes.  Joined to
+        the node layout, only these rows are shuffled (or broadcast when measured small);
+        the cached edges stay where they are."""
+        buckets = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(self.salts - 1))).otherwise(F.array(F.lit(0)))
+        return df.join(self.hot, self.node, "left").select(*df.columns, F.explode(buckets).alias("_salt"))
+
+    def from_nodes(self, state: DataFrame) -> DataFrame:
+        """Edges (item, node) joined with the state of their node."""
+        return self.by_node.join(self.spread(state), [self.node, "_salt"], "inner").drop("_salt")
+
     def release(self) -> None:
         self.by_node.unpersist()
         self.by_item.unpersist()
@@ -104,10 +131,10 @@ def connected_components(edges: DataFrame, item: str = "tconst", node: str = "nc
     layouts = _Layouts(edges, item, node)
     state = _State(checkpoint_every)
     labels = state.advance(layouts.by_node_state(
-        layouts.by_node.select(node).distinct().withColumn("component", F.col(node))))
+        layouts.by_item.select(node).distinct().withColumn("component", F.col(node))))
     try:
         for _ in range(max_iterations):
-            item_label = (layouts.by_node.join(labels, node, "inner").groupBy(item)
+            item_label = (layouts.from_nodes(labels).groupBy(item)
                           .agg(F.min("component").alias("_item_label")))
             offered = (layouts.by_item.join(item_label, item, "inner").groupBy(node)
                        .agg(F.min("_item_label").alias("_offered")))
@@ -176,7 +203,7 @@ def weighted_page_rank(edges: DataFrame, item: str = "tconst", node: str = "ncon
         unlinked = ranks.agg(F.sum(F.when(F.col("_w") == 0, F.col("rank")).otherwise(0.0)).alias("d")).first()["d"]
         for _ in range(max_iterations):
             x = ranks.where(F.col("_w") > 0).select(node, (F.col("rank") / F.col("_w")).alias("_x"))
-            item_sum = layouts.by_node.join(x, node, "inner").groupBy(item).agg(F.sum("_x").alias("_s"))
+            item_sum = layouts.from_nodes(x).groupBy(item).agg(F.sum("_x").alias("_s"))
             inflow = layouts.by_item.join(item_sum, item, "inner").groupBy(node).agg(F.sum("_s").alias("_in"))
             base = (1.0 - damping) / n + damping * float(unlinked or 0.0) / n
             own = F.when(F.col("_w") > 0, F.col("_items") * F.col("rank") / F.col("_w")).otherwise(0.0)
