@@ -49,50 +49,70 @@ def co_occurrence_pairs(edges: DataFrame, item: str = "tconst", node: str = "nco
             .where(F.col("shared") >= min_shared))
 
 
+def _hot_keys(edges: DataFrame, key: str, parts: int) -> DataFrame:
+    """Keys holding more than a quarter of an average partition of ``edges``.
+
+    Fewer than ``4 * parts`` keys can qualify (their counts sum to at most the edge count),
+    so the result has a proven size bound and is materialised once for broadcasting.
+    """
+    degree = edges.groupBy(key).agg(F.count(F.lit(1)).alias("_degree")).persist(StorageLevel.MEMORY_AND_DISK)
+    total = degree.agg(F.sum("_degree")).first()[0] or 0
+    threshold = max(1, total // (4 * parts))
+    hot = _cut(degree.where(F.col("_degree") > threshold).select(key, F.lit(True).alias("_hot")))
+    degree.unpersist()
+    return hot
+
+
 class _Layouts:
-    """The edge list cached twice: by (node, salt) and by item.
+    """The edge list cached twice: by (node, salt) and by (item, salt).
 
     Iteration state is keyed by node.  Each step joins it to the node layout without moving
-    any edge, aggregates by item (one shuffle), joins the item layout, and aggregates back
-    by node (a second shuffle, combined map-side).
-
-    A node with very many edges (a host credited on a tenth of all rows) would make one
-    partition of the node layout huge, and a join against a cached layout is never split by
-    adaptive execution.  So nodes whose degree exceeds a quarter of an average partition are
-    *hot*: their edges are spread over ``salts`` buckets by item, and their state rows are
-    copied once per bucket before the join.  Fewer than ``4 * partitions`` nodes can be hot
-    (their degrees sum to at most the edge count), which bounds the broadcast hot list.
+    any edge, aggregates by item (one shuffle, combined map-side), joins the item layout,
+    and aggregates back by node (a second shuffle, combined map-side).
+
+    A key with very many edges (a host credited on a tenth of all rows) would make one
+    partition of a layout huge, and a join against a cached layout is never split by
+    adaptive execution.  So keys whose degree exceeds a quarter of an average partition are
+    *hot*: their edges are spread over ``salts`` buckets by the other end's hash, and state
+    rows of hot keys are copied once per bucket before the join.
     """
 
     def __init__(self, edges: DataFrame, item: str, node: str, salts: int = 32):
         spark = edges.sparkSession
         self.parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.item, self.node, self.salts = item, node, salts
-        degree = edges.groupBy(node).agg(F.count(F.lit(1)).alias("_degree"))
-        degree = degree.persist(StorageLevel.MEMORY_AND_DISK)
-        total = degree.agg(F.sum("_degree")).first()[0] or 0
-        threshold = max(1, total // (4 * self.parts))
-        hot = _cut(degree.where(F.col("_degree") > threshold).select(node, F.lit(True).alias("_hot")))
-        self.hot = F.broadcast(hot)
-        salted = edges.join(self.hot, node, "left").select(
-            item, node, F.when(F.col("_hot"), F.pmod(F.xxhash64(item), F.lit(salts))).otherwise(0).alias("_salt"))
-        self.by_node = salted.repartition(self.parts, node, "_salt").persist(StorageLevel.MEMORY_AND_DISK)
-        self.by_item = edges.repartition(self.parts, item).persist(StorageLevel.MEMORY_AND_DISK)
-        degree.unpersist()
+        self.hot_nodes = F.broadcast(_hot_keys(edges, node, self.parts))
+        self.hot_items = F.broadcast(_hot_keys(edges, item, self.parts))
+        self.by_node = self._salted(edges, node, item, self.hot_nodes)
+        self.by_item = self._salted(edges, item, node, self.hot_items)
+
+    def _salted(self, edges: DataFrame, key: str, other: str, hot: DataFrame) -> DataFrame:
+        salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(other), F.lit(self.salts))).otherwise(0)
+        salted = edges.join(hot, key, "left").select(self.item, self.node, salt.alias("_salt"))
+        return salted.repartition(self.parts, key, "_salt").persist(StorageLevel.MEMORY_AND_DISK)
 
     def by_node_state(self, df: DataFrame) -> DataFrame:
         return df.repartition(self.parts, self.node)
 
-    def spread(self, df: DataFrame) -> DataFrame:
-        """State rows keyed by node, copied once per salt bucket for hot nodes.  Joined to
-        the node layout, only these rows are shuffled (or broadcast when measured small);
-        the cached edges stay where they are."""
-        buckets = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(self.salts - 1))).otherwise(F.array(F.lit(0)))
-        return df.join(self.hot, self.node, "left").select(*df.columns, F.explode(buckets).alias("_salt"))
+    def _spread(self, df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+        """State rows copied once per salt bucket for hot keys.  Joined to a layout, only
+        these rows are shuffled (or broadcast when measured small); cached edges stay put."""
+        buckets = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(self.salts - 1).cast("long"))) \
+            .otherwise(F.array(F.lit(0).cast("long")))
+        return df.join(hot, key, "left").select(*df.columns, F.explode(buckets).alias("_salt"))
 
     def from_nodes(self, state: DataFrame) -> DataFrame:
         """Edges (item, node) joined with the state of their node."""
-        return self.by_node.join(self.spread(state), [self.node, "_salt"], "inner").drop("_salt")
+        spread = self._spread(state, self.node, self.hot_nodes)
+        return self.by_node.join(spread, [self.node, "_salt"], "inner").drop("_salt")
+
+    def from_items(self, state: DataFrame) -> DataFrame:
+        """Edges (item, node) joined with the state of their item."""
+        spread = self._spread(state, self.item, self.hot_items)
+        return self.by_item.join(spread, [self.item, "_salt"], "inner").drop("_salt")
+
+    def edges(self) -> DataFrame:
+        return self.by_item.select(self.item, self.node)
 
     def release(self) -> None:
         self.by_node.unpersist()
@@ -131,12 +151,12 @@ def connected_components(edges: DataFrame, item: str = "tconst", node: str = "nc
     layouts = _Layouts(edges, item, node)
     state = _State(checkpoint_every)
     labels = state.advance(layouts.by_node_state(
-        layouts.by_item.select(node).distinct().withColumn("component", F.col(node))))
+        layouts.edges().select(node).distinct().withColumn("component", F.col(node))))
     try:
         for _ in range(max_iterations):
             item_label = (layouts.from_nodes(labels).groupBy(item)
                           .agg(F.min("component").alias("_item_label")))
-            offered = (layouts.by_item.join(item_label, item, "inner").groupBy(node)
+            offered = (layouts.from_items(item_label).groupBy(node)
                        .agg(F.min("_item_label").alias("_offered")))
             updated = labels.join(offered, node, "left").select(
                 node, F.least("component", F.coalesce("_offered", "component")).alias("component"),
@@ -192,8 +212,8 @@ def weighted_page_rank(edges: DataFrame, item: str = "tconst", node: str = "ncon
     layouts = _Layouts(edges, item, node)
     state = _State(checkpoint_every)
     try:
-        item_size = layouts.by_item.groupBy(item).agg(F.count(F.lit(1)).alias("_k"))
-        nodes = (layouts.by_item.join(item_size, item, "inner").groupBy(node)
+        item_size = layouts.edges().groupBy(item).agg(F.count(F.lit(1)).alias("_k"))
+        nodes = (layouts.from_items(item_size).groupBy(node)
                  .agg(F.count(F.lit(1)).alias("_items"), F.sum(F.col("_k") - 1).alias("_w")))
         nodes = _cut(layouts.by_node_state(nodes))
         n = nodes.count()
@@ -204,7 +224,7 @@ def weighted_page_rank(edges: DataFrame, item: str = "tconst", node: str = "ncon
         for _ in range(max_iterations):
             x = ranks.where(F.col("_w") > 0).select(node, (F.col("rank") / F.col("_w")).alias("_x"))
             item_sum = layouts.from_nodes(x).groupBy(item).agg(F.sum("_x").alias("_s"))
-            inflow = layouts.by_item.join(item_sum, item, "inner").groupBy(node).agg(F.sum("_s").alias("_in"))
+            inflow = layouts.from_items(item_sum).groupBy(node).agg(F.sum("_s").alias("_in"))
             base = (1.0 - damping) / n + damping * float(unlinked or 0.0) / n
             own = F.when(F.col("_w") > 0, F.col("_items") * F.col("rank") / F.col("_w")).otherwise(0.0)
             nxt = ranks.join(inflow, node, "left").select(

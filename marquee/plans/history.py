@@ -36,15 +36,15 @@ def is_valid(rating: str = "averageRating", votes: str = "numVotes") -> Column:
 def current_snapshot_versions(updates: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
     """One chosen valid version per (tconst, snapshot_ts), with restatement and copy counts.
 
-    The rows are shuffled once, by (tconst, snapshot_ts) unless ``cluster_by`` names a
-    coarser key; both aggregation levels (per distinct row, then per key) reuse that
-    partitioning.  A (title, week) key holds only a handful of rows, so the lack of a
-    map-side combine costs nothing.  Jobs that go on to window per title cluster by
-    ``tconst`` alone, so the window needs no second shuffle.
+    Exact copies are counted first with a map-side combined aggregate, so even a row
+    repeated a great many times crosses the shuffle once per task.  The distinct rows are
+    then clustered by (tconst, snapshot_ts), or by the coarser ``cluster_by``, and reduced
+    per key without another shuffle.  Jobs that go on to window per title cluster by
+    ``tconst`` so that the window reuses the same partitioning.
     """
     cols = ["tconst", "snapshot_ts", "averageRating", "numVotes", "loaded_at"]
-    per_row = (updates.repartition(*[F.col(c) for c in (cluster_by or KEY)])
-               .groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = (updates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+               .repartition(*[F.col(c) for c in (cluster_by or KEY)])
                .withColumn("_valid", is_valid()))
     chosen = F.max(F.when(F.col("_valid"), F.struct("loaded_at", "numVotes", "averageRating")))
     per_key = per_row.groupBy(*KEY).agg(chosen.alias("_best"),

@@ -42,13 +42,15 @@ def _exchanges(df) -> int:
     return simple.count("Exchange hashpartitioning")
 
 
-def test_snapshot_jobs_shuffle_once(spark, sf0001):
+def test_snapshot_jobs_collapse_copies_then_shuffle_by_title(spark, sf0001):
     from marquee.plans import history
 
     updates = read_table(spark, sf0001, "rating_updates")
     for df in (history.current_snapshot_versions(updates), history.rating_history_intervals(updates),
                history.rating_change_alerts(updates)):
-        assert _exchanges(df) == 1
+        simple = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+        assert _exchanges(df) == 2
+        assert simple.count("HashAggregate(keys=[tconst") >= 2
 
 
 def test_cluster_conf_sizes_partitions_from_input():
