@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from marquee.plans import catalog, estimates, history, landing, network, people, publishing, quality, reports
-from marquee.plans import streams, titles
+from marquee.plans import steps, streams, titles
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -71,6 +71,17 @@ CASES = [
     (reports.title_counts_rollup_job, reports.TITLE_COUNTS_ROLLUP_SQL),
     (reports.rating_rank_within_type_job, reports.RATING_RANK_WITHIN_TYPE_SQL),
     (reports.original_flag_mismatch_job, reports.ORIGINAL_FLAG_MISMATCH_SQL),
+    (steps.cast_flags_job, steps.CAST_FLAGS_SQL),
+    (steps.cast_integers_job, steps.CAST_INTEGERS_SQL),
+    (steps.fill_nulls_job, steps.FILL_NULLS_SQL),
+    (steps.sentinel_to_null_job, steps.SENTINEL_TO_NULL_SQL),
+    (steps.drop_columns_job, steps.DROP_COLUMNS_SQL),
+    (steps.select_columns_job, steps.SELECT_COLUMNS_SQL),
+    (steps.require_not_null_job, steps.REQUIRE_NOT_NULL_SQL),
+    (steps.require_ordered_job, steps.REQUIRE_ORDERED_SQL),
+    (steps.require_text_job, steps.REQUIRE_TEXT_SQL),
+    (steps.exclude_value_job, steps.EXCLUDE_VALUE_SQL),
+    (steps.distinct_rows_job, steps.DISTINCT_ROWS_SQL),
 ]
 
 
