@@ -68,7 +68,8 @@ class _Layouts:
 
     Iteration state is keyed by node.  Each step joins it to the node layout without moving
     any edge, aggregates by item (one shuffle, combined map-side), joins the item layout,
-    and aggregates back by node (a second shuffle, combined map-side).
+    and aggregates back by node (a second shuffle, combined map-side).  Layouts are cached
+    sorted by their join keys, so a sort-merge join against them sorts only the state.
 
     A key with very many edges (a host credited on a tenth of all rows) would make one
     partition of a layout huge, and a join against a cached layout is never split by
@@ -89,7 +90,8 @@ class _Layouts:
     def _salted(self, edges: DataFrame, key: str, other: str, hot: DataFrame) -> DataFrame:
         salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(other), F.lit(self.salts))).otherwise(0)
         salted = edges.join(hot, key, "left").select(self.item, self.node, salt.alias("_salt"))
-        return salted.repartition(self.parts, key, "_salt").persist(StorageLevel.MEMORY_AND_DISK)
+        laid_out = salted.repartition(self.parts, key, "_salt").sortWithinPartitions(key, "_salt")
+        return laid_out.persist(StorageLevel.MEMORY_AND_DISK)
 
     def by_node_state(self, df: DataFrame) -> DataFrame:
         return df.repartition(self.parts, self.node)
