@@ -16,12 +16,17 @@ from marquee.sources.staging import StagingWarehouse
 from marquee.sources.tables import read_table
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def lines_dir(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def landing(spark, sf0001, tmp_path_factory):
+def landing(spark, lines_dir, tmp_path_factory):
     """The landed lines of the small tables written back out as files under a folder."""
     root = str(tmp_path_factory.mktemp("landing"))
     files: dict[str, list[tuple[int, str]]] = {}
-    for r in read_table(spark, sf0001, "tsv_lines").collect():
+    for r in read_table(spark, lines_dir, "tsv_lines").collect():
         files.setdefault(r["file_path"], []).append((r["line_no"], r["line"]))
     for path, lines in files.items():
         full = os.path.join(root, path)
@@ -31,17 +36,17 @@ def landing(spark, sf0001, tmp_path_factory):
     return root
 
 
-def test_listing_routes_files(spark, landing, sf0001):
+def test_listing_routes_files(spark, landing, lines_dir):
     listed = {r["file_path"]: r["table_name"] for r in list_landed_files(spark, landing).collect()}
-    lines = read_table(spark, sf0001, "tsv_lines")
+    lines = read_table(spark, lines_dir, "tsv_lines")
     assert set(listed) == {r["file_path"] for r in lines.select("file_path").distinct().collect()}
     assert {t for t in listed.values() if t} == set(STAGING)
     assert any(t is None for t in listed.values())
 
 
-def test_folder_load_equals_line_load(spark, landing, sf0001, tmp_path):
+def test_folder_load_equals_line_load(spark, landing, lines_dir, tmp_path):
     counts = {r["table_name"]: r["rows"] for r in ingest_directory(spark, landing, str(tmp_path / "wh")).collect()}
-    lines = read_table(spark, sf0001, "tsv_lines")
+    lines = read_table(spark, lines_dir, "tsv_lines")
     wh = StagingWarehouse(spark, str(tmp_path / "wh"))
     for table in STAGING:
         want = Counter(map(tuple, parse_landed(lines, table).drop("file_path", "line_no").collect()))
@@ -53,9 +58,9 @@ def test_folder_load_equals_line_load(spark, landing, sf0001, tmp_path):
     assert set(again.values()) == {0}
 
 
-def test_pipeline_from_raw_files(spark, landing, sf0001, tmp_path):
+def test_pipeline_from_raw_files(spark, landing, lines_dir, tmp_path):
     result = run_pipeline(spark, landing, str(tmp_path / "wh"), str(tmp_path / "out"))
-    lines = read_table(spark, sf0001, "tsv_lines")
+    lines = read_table(spark, lines_dir, "tsv_lines")
     direct = refresh_catalog(spark, parse_landed(lines, "title_basics").drop("file_path", "line_no"),
                              parse_landed(lines, "title_ratings").drop("file_path", "line_no"),
                              parse_landed(lines, "title_akas").drop("file_path", "line_no"), str(tmp_path / "direct"))
