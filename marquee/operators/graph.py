@@ -49,18 +49,15 @@ def co_occurrence_pairs(edges: DataFrame, item: str = "tconst", node: str = "nco
             .where(F.col("shared") >= min_shared))
 
 
-def _hot_keys(edges: DataFrame, key: str, parts: int) -> DataFrame:
+def _hot_keys(edges: DataFrame, key: str, total: int, parts: int) -> DataFrame:
     """Keys holding more than a quarter of an average partition of ``edges``.
 
-    Fewer than ``4 * parts`` keys can qualify (their counts sum to at most the edge count),
-    so the result has a proven size bound and is materialised once for broadcasting.
+    Fewer than ``4 * parts`` keys can qualify (their counts sum to at most ``total``), so
+    the result has a proven size bound and is materialised once for broadcasting.
     """
-    degree = edges.groupBy(key).agg(F.count(F.lit(1)).alias("_degree")).persist(StorageLevel.MEMORY_AND_DISK)
-    total = degree.agg(F.sum("_degree")).first()[0] or 0
     threshold = max(1, total // (4 * parts))
-    hot = _cut(degree.where(F.col("_degree") > threshold).select(key, F.lit(True).alias("_hot")))
-    degree.unpersist()
-    return hot
+    degree = edges.groupBy(key).agg(F.count(F.lit(1)).alias("_degree"))
+    return _cut(degree.where(F.col("_degree") > threshold).select(key, F.lit(True).alias("_hot")))
 
 
 class _Layouts:
@@ -78,12 +75,18 @@ class _Layouts:
     rows of hot keys are copied once per bucket before the join.
     """
 
-    def __init__(self, edges: DataFrame, item: str, node: str, salts: int = 32):
+    def __init__(self, edges: DataFrame, item: str, node: str, salts: int = 32,
+                 edges_per_partition: int = 2_000_000):
         spark = edges.sparkSession
-        self.parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        edges = _cut(edges)
+        total = edges.count()
+        # Partitions sized by the data (about two million short edges each), never fewer
+        # than the cluster's task slots; the layouts are cached, so adaptive execution
+        # could not merge them later.
+        self.parts = max(spark.sparkContext.defaultParallelism, -(-total // edges_per_partition))
         self.item, self.node, self.salts = item, node, salts
-        self.hot_nodes = F.broadcast(_hot_keys(edges, node, self.parts))
-        self.hot_items = F.broadcast(_hot_keys(edges, item, self.parts))
+        self.hot_nodes = F.broadcast(_hot_keys(edges, node, total, self.parts))
+        self.hot_items = F.broadcast(_hot_keys(edges, item, total, self.parts))
         self.by_node = self._salted(edges, node, item, self.hot_nodes)
         self.by_item = self._salted(edges, item, node, self.hot_items)
 
