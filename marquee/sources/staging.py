@@ -70,14 +70,15 @@ class StagingWarehouse:
     def load_records(self) -> DataFrame:
         return self.spark.read.schema(LOAD_RECORD).parquet(f"{self.root}/{LOADS}")
 
-    def committed_load_ids(self) -> list[str]:
-        """Ids of committed loads: one per run or stream batch, a short list."""
-        return [r["load_id"] for r in self.load_records().select("load_id").distinct().collect()]
-
     def read(self, table: str, lineage: bool = False) -> DataFrame:
-        """Committed rows of ``table``; loads without a commit record are not visible."""
+        """Committed rows of ``table``; loads without a commit record are not visible.
+
+        The semi-join on the commit log's load ids is a join on the partition column, so
+        dynamic partition pruning limits the scan to committed load folders.
+        """
         stored = self.spark.read.schema(self.stored_schema(table)).parquet(self.table_path(table))
-        visible = stored.where(F.col("load_id").isin(self.committed_load_ids()))
+        committed = self.load_records().select("load_id").distinct()
+        visible = stored.join(committed, "load_id", "left_semi")
         cols = (LINE_COLUMNS if lineage else []) + STAGING[table].fieldNames()
         return visible.select(*cols)
 
