@@ -7,8 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC timestamps, adaptive execution with skew handling
+# Settings the jobs are tuned for: UTC timestamps, adaptive execution with skew handling
 # (one person is credited on a tenth of all rows), and ANSI left at Spark's default.
+# Results do not depend on them; the jobs are tested under a plain session too.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +17,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Iterative jobs checkpoint every few steps; let Spark delete a checkpoint's files once
+    # nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
