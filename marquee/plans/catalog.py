@@ -8,7 +8,8 @@ Order of work:
    independent and are submitted together.
 2. Build the three joins from the *published* clean datasets.  Reading them back cuts the
    lineage at a durable copy, so a lost executor costs a re-read of clean Parquet rather
-   than a re-run of the cleaning, and the scans are pruned to the joined columns.
+   than a re-run of the cleaning, and the scans are pruned to the joined columns.  Each
+   is shuffled by title id once and cached, so the three joins share that one shuffle.
 3. Publish ``basics_ratings``, ``basics_akas`` and ``basics_akas_ratings`` by title type.
 
 Every write replaces its dataset whole (stale title-type folders included), so running
@@ -21,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 from marquee.plans.titles import (
     BASICS_AKAS_RATINGS_SQL,
@@ -51,6 +53,13 @@ class RefreshResult:
         return read_published(spark, self.path(name), schema, partition_by)
 
 
+BASICS_JOIN_COLUMNS = ["tconst", "titleType", "primaryTitle", "originalTitle", "startYear", "endYear"]
+
+
+def _by_title(df: DataFrame, key: str, parts: int) -> DataFrame:
+    return df.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def refresh_catalog(spark: SparkSession, basics: DataFrame, ratings: DataFrame, akas: DataFrame,
                     out_dir: str, dedupe: bool = False) -> RefreshResult:
     """Clean, join and publish the six datasets under ``out_dir``."""
@@ -63,12 +72,20 @@ def refresh_catalog(spark: SparkSession, basics: DataFrame, ratings: DataFrame,
                  _write("ratings", clean_ratings(ratings, dedupe=dedupe)),
                  _write("akas", clean_akas(akas)))
 
-    clean_b = result.read(spark, "basics")
-    clean_r = result.read(spark, "ratings")
-    clean_a = result.read(spark, "akas")
-    run_together(_write("basics_ratings", join_basics_ratings(clean_b, clean_r)),
-                 _write("basics_akas", join_basics_akas(clean_b, clean_a)),
-                 _write("basics_akas_ratings", join_basics_akas_ratings(clean_b, clean_a, clean_r)))
+    # Each clean dataset is read back and hash-partitioned by title id once; the three
+    # joins then meet co-partitioned inputs and shuffle nothing more.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clean_b = _by_title(result.read(spark, "basics").select(*BASICS_JOIN_COLUMNS), "tconst", parts)
+    clean_r = _by_title(result.read(spark, "ratings"), "tconst", parts)
+    clean_a = _by_title(result.read(spark, "akas"), "titleId", parts)
+    try:
+        run_together(*[df.count for df in (clean_b, clean_r, clean_a)])
+        run_together(_write("basics_ratings", join_basics_ratings(clean_b, clean_r)),
+                     _write("basics_akas", join_basics_akas(clean_b, clean_a)),
+                     _write("basics_akas_ratings", join_basics_akas_ratings(clean_b, clean_a, clean_r)))
+    finally:
+        for df in (clean_b, clean_r, clean_a):
+            df.unpersist()
     return result
 
 
