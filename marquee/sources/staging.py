@@ -141,6 +141,8 @@ class StagingWarehouse:
         if resume:
             files = files.join(self.load_records().select(F.col("file_path").alias("path")), "path", "left_anti")
         listed = files.select("path", "table_name").collect()
+        if not listed:
+            return self.row_counts([load_id])
         by_table: dict[str, list[str]] = {}
         for row in listed:
             by_table.setdefault(row["table_name"], []).append(row["path"])
@@ -165,8 +167,9 @@ class StagingWarehouse:
         load_id = load_id or uuid.uuid4().hex
         files = self.pending_files(lines, resume).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.write_load(lines, files, load_id)
-            self.commit_load(files, load_id)
+            if not files.isEmpty():
+                self.write_load(lines, files, load_id)
+                self.commit_load(files, load_id)
         finally:
             files.unpersist()
         return self.row_counts([load_id])
