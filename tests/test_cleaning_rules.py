@@ -16,6 +16,7 @@ from marquee.plans.titles import (
     join_basics_akas_ratings,
     join_basics_ratings,
     quarantine_missing_start,
+    typed_basics,
 )
 from marquee.schemas import TITLE_AKAS, TITLE_BASICS, TITLE_RATINGS
 
@@ -95,7 +96,7 @@ def test_quarantine_splits_input_exactly(staged):
     q = quarantine_missing_start(basics)
     assert ids(q) == Counter({"tt05": 1, "tt06": 1, "tt16": 1})
     assert {r["endYear"] for r in q.collect()} == {2200}
-    with_start = clean_basics.__globals__["typed_basics"](basics).where("startYear IS NOT NULL").count()
+    with_start = typed_basics(basics).where("startYear IS NOT NULL").count()
     assert q.count() + with_start == basics.count()
 
 

@@ -18,6 +18,7 @@ from marquee.plans.titles import (
     join_basics_akas_ratings,
     join_basics_ratings,
     quarantine_missing_start,
+    typed_basics,
 )
 from marquee.schemas import TITLE_AKAS, TITLE_BASICS, TITLE_RATINGS
 
@@ -52,7 +53,7 @@ def test_cleaning_laws(spark, basics_rows, ratings_rows, akas_rows):
     b, r, a = clean_basics(basics), clean_ratings(ratings), clean_akas(akas)
 
     # the quarantine and the rows with a start year split the input exactly
-    typed_with_start = clean_basics.__globals__["typed_basics"](basics).where("startYear IS NOT NULL")
+    typed_with_start = typed_basics(basics).where("startYear IS NOT NULL")
     assert quarantine_missing_start(basics).count() + typed_with_start.count() == len(basics_rows)
 
     # cleaning is idempotent where its output has the input's shape
