@@ -59,3 +59,16 @@ def test_cluster_conf_sizes_partitions_from_input():
     conf = cluster_conf(input_bytes=100 << 40, total_cores=8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert cluster_conf(input_bytes=1 << 20, total_cores=16)["spark.sql.shuffle.partitions"] == "48"
+
+
+def test_every_job_plans_without_row_udfs_or_pair_products(spark, sf0001):
+    from marquee.__main__ import available_jobs
+
+    arrow_allowed = {"duplicate_title_groups", "duplicate_person_names"}
+    for name, job in sorted(available_jobs().items()):
+        if name == "rating_regression":
+            continue
+        plan = _plan(job(spark, sf0001))
+        assert "BatchEvalPython" not in plan, name
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+        assert ("ArrowEvalPython" in plan) == (name in arrow_allowed), name
