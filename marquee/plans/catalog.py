@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
 
 from marquee.plans.titles import (
+    BASICS_AKAS_RATINGS_DEDUPED_SQL,
     BASICS_AKAS_RATINGS_SQL,
     clean_akas,
     clean_basics,
@@ -98,5 +99,16 @@ def catalog_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.read(spark, "basics_akas_ratings")
 
 
+def catalog_refresh_deduped_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same refresh with repeated basics and ratings rows collapsed before the joins,
+    so a title staged twice is published once; returns the flagship dataset's rows."""
+    result = refresh_catalog(spark, read_table(spark, tables_dir, "title_basics"),
+                             read_table(spark, tables_dir, "title_ratings"),
+                             read_table(spark, tables_dir, "title_akas"),
+                             new_work_dir(spark, "catalog_refresh_deduped"), dedupe=True)
+    return result.read(spark, "basics_akas_ratings")
+
+
 # The refresh returns the flagship dataset, so its reference SQL is the flagship join's.
 CATALOG_REFRESH_SQL = BASICS_AKAS_RATINGS_SQL
+CATALOG_REFRESH_DEDUPED_SQL = BASICS_AKAS_RATINGS_DEDUPED_SQL

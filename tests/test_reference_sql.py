@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows
 
 CASES = [
     (catalog.catalog_refresh_job, catalog.CATALOG_REFRESH_SQL),
+    (catalog.catalog_refresh_deduped_job, catalog.CATALOG_REFRESH_DEDUPED_SQL),
     (titles.clean_basics_job, titles.CLEAN_BASICS_SQL),
     (titles.quarantine_missing_start_job, titles.QUARANTINE_MISSING_START_SQL),
     (titles.clean_ratings_job, titles.CLEAN_RATINGS_SQL),
