@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators.cleaning import (
     cast_flags,
     cast_integers,
+    collect_by_key,
     distinct_rows,
     drop_columns,
     exclude_value,
     fill_nulls,
     require_not_null,
     require_ordered,
+    require_positive,
     require_text,
     select_columns,
     sentinel_to_null,
@@ -81,6 +83,11 @@ def require_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return require_text(_basics(spark, tables_dir), ["primaryTitle", "originalTitle"])
 
 
+def require_positive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings whose average rating and vote count both exceed zero (NULL fails)."""
+    return require_positive(read_table(spark, tables_dir, "title_ratings"), ["averageRating", "numVotes"])
+
+
 def exclude_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alternate titles whose type is not exactly ``original`` (NULL types drop too)."""
     return exclude_value(read_table(spark, tables_dir, "title_akas"), "types", "original")
@@ -91,6 +98,17 @@ def distinct_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_rows(read_table(spark, tables_dir, "title_akas"))
 
 
+def collect_by_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per alternate-title id with the sorted list of its types, repeats kept.
+
+    The null marker is read as missing first, so it neither forms a key of its own nor
+    appears in a list; a NULL id is a group of its own, and an id whose types are all
+    missing gets an empty list.
+    """
+    akas = sentinel_to_null(read_table(spark, tables_dir, "title_akas"), ["titleId", "types"])
+    return collect_by_key(akas, "titleId", "types")
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB over the staged tables), compared with the jobs in the tests.
 
@@ -114,5 +132,10 @@ REQUIRE_NOT_NULL_SQL = f"SELECT * FROM (SELECT {_YEARS} FROM title_basics) WHERE
 REQUIRE_ORDERED_SQL = f"SELECT * FROM (SELECT {_FILLED} FROM title_basics) WHERE startYear < endYear"
 REQUIRE_TEXT_SQL = (f"SELECT * FROM title_basics WHERE primaryTitle IS NOT NULL AND NOT {reads_nan('primaryTitle')} "
                     f"AND originalTitle IS NOT NULL AND NOT {reads_nan('originalTitle')}")
+REQUIRE_POSITIVE_SQL = "SELECT * FROM title_ratings WHERE averageRating > 0 AND numVotes > 0"
 EXCLUDE_VALUE_SQL = "SELECT * FROM title_akas WHERE types <> 'original'"
 DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM title_akas"
+COLLECT_BY_KEY_SQL = ("SELECT titleId, COALESCE(list_sort(list(types) FILTER (WHERE types IS NOT NULL)), "
+                      "CAST([] AS VARCHAR[])) AS types "
+                      f"FROM (SELECT {unmark('titleId')} AS titleId, {unmark('types')} AS types FROM title_akas) "
+                      "GROUP BY titleId")

@@ -83,6 +83,8 @@ CASES = [
     (steps.require_text_job, steps.REQUIRE_TEXT_SQL),
     (steps.exclude_value_job, steps.EXCLUDE_VALUE_SQL),
     (steps.distinct_rows_job, steps.DISTINCT_ROWS_SQL),
+    (steps.require_positive_job, steps.REQUIRE_POSITIVE_SQL),
+    (steps.collect_by_key_job, steps.COLLECT_BY_KEY_SQL),
 ]
 
 
