@@ -89,6 +89,10 @@ class _Layouts:
         self.hot_items = F.broadcast(_hot_keys(edges, item, total, self.parts))
         self.by_node = self._salted(edges, node, item, self.hot_nodes)
         self.by_item = self._salted(edges, item, node, self.hot_items)
+        # Fill both caches before any step is planned: only a materialised cache reports
+        # its hash layout to the planner, so only then do joins against it leave it in place.
+        self.by_node.count()
+        self.by_item.count()
 
     def _salted(self, edges: DataFrame, key: str, other: str, hot: DataFrame) -> DataFrame:
         salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(other), F.lit(self.salts))).otherwise(0)
