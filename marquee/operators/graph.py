@@ -186,8 +186,10 @@ def hops_from(edges: DataFrame, source: str, item: str = "tconst", node: str = "
     """(node, hops): least number of links from ``source`` for every node reachable from it.
 
     Breadth-first search one hop per iteration: frontier nodes -> their items -> the items'
-    nodes not yet reached.  Empty when the source has no edges.
+    nodes not yet reached.  Empty when the source has no edges.  The edge list is written
+    once up front, so every hop reads it rather than re-deriving it from the credits.
     """
+    edges = _cut(edges)
     frontier = edges.where(F.col(node) == F.lit(source)).select(node).distinct()
     reached = _cut(frontier.withColumn("hops", F.lit(0)))
     frontier = reached.select(node)
