@@ -150,35 +150,44 @@ class _State:
         self.held = []
 
 
-def connected_components(edges: DataFrame, item: str = "tconst", node: str = "nconst",
-                         max_iterations: int = 1000, checkpoint_every: int = 4) -> DataFrame:
+def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) for every node of ``links``: the smallest node reachable from it.
+
+    Alternates two steps until nothing changes: every node links its larger neighbours to
+    its smallest one, then itself and its smaller neighbours to the smallest.  Each round
+    shortens all paths, so the rounds grow with the logarithm of the longest one.  Minima
+    are combined before each shuffle, and adaptive execution can split the join of a node
+    with very many neighbours.
+    """
+    edges = _cut(links.where(F.col(a) != F.col(b))
+                 .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+        larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        ends = F.explode(F.array("u", "v")).alias("u")
+        edges = _cut(larger.join(least, "u").select(ends, F.col("m").alias("v")).where("u != v").distinct())
+        before, state = state, edges.agg(
+            F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u", "v"))).first()
+        if state == before:
+            break
+    roots = edges.select(F.col("v").alias("u"), "v")
+    return edges.unionByName(roots).distinct().select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+
+def connected_components(edges: DataFrame, item: str = "tconst", node: str = "nconst") -> DataFrame:
     """(node, component) where component is the smallest node id reachable from the node.
 
-    Min-label propagation on the bipartite graph: each item takes the least label of its
-    nodes, each node the least label of its items, until no label changes.
+    Nodes of one item are linked to its smallest node, which connects the same nodes as all
+    their pairs would, with one link for each edge.
     """
-    layouts = _Layouts(edges, item, node)
-    state = _State(checkpoint_every)
-    labels = state.advance(layouts.by_node_state(
-        layouts.edges().select(node).distinct().withColumn("component", F.col(node))))
-    try:
-        for _ in range(max_iterations):
-            item_label = (layouts.from_nodes(labels).groupBy(item)
-                          .agg(F.min("component").alias("_item_label")))
-            offered = (layouts.from_items(item_label).groupBy(node)
-                       .agg(F.min("_item_label").alias("_offered")))
-            updated = labels.join(offered, node, "left").select(
-                node, F.least("component", F.coalesce("_offered", "component")).alias("component"),
-                (F.col("_offered") < F.col("component")).alias("_changed"))
-            updated = state.advance(updated)
-            changed = updated.where("_changed").count()
-            labels = updated.select(node, "component")
-            if changed == 0:
-                break
-        return _cut(labels)
-    finally:
-        state.release()
-        layouts.release()
+    edges = _cut(edges.select(item, node))
+    least = edges.groupBy(item).agg(F.min(node).alias("a"))
+    grouped = link_components(edges.join(least, item).select("a", F.col(node).alias("b")))
+    return _cut(edges.select(node).distinct().join(grouped.withColumnRenamed("node", node), node, "left")
+                .select(node, F.coalesce("component", node).alias("component")))
 
 
 def hops_from(edges: DataFrame, source: str, item: str = "tconst", node: str = "nconst",
