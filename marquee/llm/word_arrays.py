@@ -64,8 +64,16 @@ def window_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
 
 def every_window(values: np.ndarray, width: int) -> np.ndarray:
     """Hash of each ``width`` consecutive values."""
-    starts = np.arange(max(0, len(values) - width + 1))
-    return window_hashes(values, starts, starts + width)
+    n = len(values)
+    up, down = _POWERS.upto(n)
+    sums = np.zeros(n + 1, U64)
+    np.cumsum(values * up[:n], out=sums[1:])
+    h = sums[width:] - sums[:max(0, n - width + 1)]
+    h *= down[:len(h)]
+    h ^= h >> U64(32)
+    h *= MIX
+    h ^= h >> U64(29)
+    return h
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
