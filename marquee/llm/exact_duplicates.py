@@ -18,7 +18,9 @@ from marquee.llm.stages import lower_ascii, read_documents, session_conf, stored
 from marquee.session import new_work_dir
 
 ROCKSDB = {"spark.sql.streaming.stateStore.providerClass":
-           "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+           "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+           # With many small stores, room set aside for each one's log would outweigh the state.
+           "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
 
 def sha256_digest(text: Column) -> Column:
