@@ -8,12 +8,12 @@ above those leaves.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.llm.bpe import PRE_TOKEN, TEXTS_AT_ONCE, BytePairCoder, coder_of, cut_text, default_tokenizer
@@ -25,12 +25,14 @@ EDITS = "array<struct<start: int, end: int, replacement: string>>"
 
 #: Secrets and personal data, each with the text that takes its place.
 PRIVATE = {
-    r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+": "<email>",
+    r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+": "<email>",
     r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.])": "<address>",
-    r"(?<![0-9A-Za-z])[0-9a-f]{32,}(?![0-9A-Za-z])": "<secret>",
+    r"(?<![0-9A-Za-z])(?=[a-f]*[0-9])[0-9a-f]{32,}(?![0-9A-Za-z])": "<secret>",
     r"(?<!\d)\d{9,19}(?!\d)": "<number>",
 }
-PRIVATE_PATTERN = regex.compile("|".join(f"({p})" for p in PRIVATE))
+#: Every private string has one of these characters.
+PRIVATE_SIGN = re.compile(r"@|\d")
+PRIVATE_PATTERN = re.compile("|".join(f"({p})" for p in PRIVATE))
 REPLACEMENTS = list(PRIVATE.values())
 
 
@@ -113,8 +115,8 @@ class CountedText:
 def _find_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("replacement", pa.string())]))
     for batch in batches:
-        edits = [[(*m.span(), REPLACEMENTS[m.lastindex - 1]) for m in PRIVATE_PATTERN.finditer(text or "")]
-                 for text in batch["text"].to_pylist()]
+        edits = [[(*m.span(), REPLACEMENTS[m.lastindex - 1]) for m in PRIVATE_PATTERN.finditer(text)]
+                 if text and PRIVATE_SIGN.search(text) else [] for text in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text"], pa.array(edits, kind)],
                                          ["doc_id", "text", "edits"])
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.stages import read_documents, stored
+from marquee.llm.stages import discard, read_documents, stored
 
 #: Shorter lines repeat by chance and stay.
 LEAST_WORDS = 5
@@ -21,7 +21,9 @@ LEAST_WORDS = 5
 
 def _tidy(line: Column) -> Column:
     """The words of a line joined by single spaces."""
-    uneven = line.rlike(r"^\s|\s$|\s\s|[\t\x0B\f\r]")
+    uneven = line.contains("  ") | line.startswith(" ") | line.endswith(" ")
+    for other in "\t\x0b\f\r":
+        uneven = uneven | line.contains(other)
     return F.when(uneven, F.trim(F.regexp_replace(line, r"\s+", " "))).otherwise(line)
 
 
@@ -93,7 +95,9 @@ def _near_copies(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     found = (keys.join(firsts, "key").select("line_key", "place", "at", partner.alias("p"))
              .where("p.place < place").select("line_key", F.greatest("at", "p.at").alias("at"),
                                               F.col("p.place").alias("near"), F.col("p.line_key").alias("near_key")))
-    return _one_edit_apart(found, texts.select("line_key", "line", "words"))
+    near = stored(_one_edit_apart(found, texts.select("line_key", "line", "words")), "near-lines")
+    discard(texts, keys)
+    return near
 
 
 def _one_edit_apart(found: DataFrame, texts: DataFrame) -> DataFrame:

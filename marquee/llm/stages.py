@@ -52,4 +52,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     with session_conf(spark, {SHUFFLE_CLEANUP: "true"}):
         planned = df.select("*")  # a plan takes the setting when it is made
         planned.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Empty tables that ``stored`` wrote and that no later step reads, to free their disk."""
+    for table in tables:
+        nothing = table.sparkSession.createDataFrame([], table.schema)
+        nothing.write.mode("overwrite").parquet(table.stored_at)

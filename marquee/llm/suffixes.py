@@ -9,8 +9,9 @@ the smallest hash among its ``SAMPLED``-byte substrings, which its neighbours mo
 1. Name the sampled tuples, and keep those that occur in two documents.
 2. Name the longer stretch around each, made of all strings that one tuple leads.  Most
    repeats are whole stretches and are settled here.
-3. Where a tuple leads different stretches, a repeat begins or ends between them.  Only
-   there the remaining strings are named one by one and compared.
+3. Where two different stretches agree around their tuple far enough to share a string, a
+   repeat begins or ends between them.  Only there the remaining strings are named one by
+   one and compared.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.stages import read_documents, stored
+from marquee.llm.stages import discard, read_documents, stored
 from marquee.llm.word_arrays import BYTE_VALUES, Block, blocks, every_window, sliding_min, whole_windows, window_hashes
 
 LENGTH = 50
@@ -38,6 +39,7 @@ class Stretches(NamedTuple):
     last: np.ndarray
     leaders: np.ndarray
     values: np.ndarray
+    tuples: np.ndarray
 
     def names(self, length: int) -> np.ndarray:
         return window_hashes(self.values, self.first, self.last + length).view(np.int64)
@@ -45,7 +47,8 @@ class Stretches(NamedTuple):
 
 def _stretches(block: Block, length: int, sampled: int) -> Stretches:
     values = BYTE_VALUES[block.data]
-    leaders = sliding_min(every_window(values, sampled), length - sampled + 1)
+    tuples = every_window(values, sampled)
+    leaders = sliding_min(tuples, length - sampled + 1)
     whole = whole_windows(block.offsets, length, len(leaders))
     begins = whole.copy()
     begins[1:] &= (leaders[1:] != leaders[:-1]) | ~whole[:-1]
@@ -54,7 +57,7 @@ def _stretches(block: Block, length: int, sampled: int) -> Stretches:
     ends[:-1] &= begins[1:] | ~whole[1:]
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
     texts = np.searchsorted(block.offsets, first, side="right") - 1
-    return Stretches(texts, first, last, leaders[first].view(np.int64), values)
+    return Stretches(texts, first, last, leaders[first].view(np.int64), values, tuples)
 
 
 def _lists(column: pa.Array) -> list[np.ndarray | None]:
@@ -72,13 +75,37 @@ def _listed(texts: np.ndarray, keys: np.ndarray, lists: list[np.ndarray | None])
     return out
 
 
-def _distinct(ids: np.ndarray, texts: np.ndarray, *keys: np.ndarray) -> list[pa.Array]:
-    """The document ids and keys, each combination once."""
-    order = np.lexsort((*keys, texts))
-    columns = [texts[order], *(k[order] for k in keys)]
+def _distinct(texts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each combination of text and key occurs, once."""
+    order = np.lexsort((keys, texts))
     new = np.ones(len(order), bool)
-    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
-    return [pa.array(ids[columns[0][new]]), *(pa.array(c[new]) for c in columns[1:])]
+    new[1:] = (texts[order[1:]] != texts[order[:-1]]) | (keys[order[1:]] != keys[order[:-1]])
+    return order[new]
+
+
+def _sides(s: Stretches, chosen: np.ndarray, offsets: np.ndarray, length: int, sampled: int) -> list[pa.Array]:
+    """Names of each stretch's tuple with the bytes to its left, and with those to its right.
+
+    A string around the tuple holds half of its other bytes on one side at least, so
+    stretches that share a string share one of these names.  Last comes whether the tuple
+    comes up again in the stretch, which then has no such names.
+    """
+    first, last, leaders = s.first[chosen], s.last[chosen], s.leaders[chosen].view(np.uint64)
+    more, room = (length - sampled + 1) // 2, length - sampled
+    at, seen = np.zeros(len(first), np.int64), np.zeros(len(first), np.int64)
+    for step in range(2 * room + 1):
+        place = first + step
+        here = (place <= last + room) & (s.tuples.take(place, mode="clip") == leaders)
+        at[here] = place[here]
+        seen += here
+    several = (seen != 1) | (last - first > room)
+    names = []
+    for begin, end in ((at - more, at + sampled), (at, at + sampled + more)):
+        inside = ~several & (begin >= offsets[s.texts[chosen]]) & (end <= offsets[s.texts[chosen] + 1])
+        name = np.zeros(len(first), np.int64)
+        name[inside] = window_hashes(s.values, begin[inside], end[inside]).view(np.int64)
+        names.append((name, inside))
+    return [*(pa.array(name, mask=~known) for name, known in names), pa.array(several)]
 
 
 def _strings(stretches: Stretches, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,15 +127,21 @@ def _ask(step: str, length: int, sampled: int):
                 own = ids[block.first:block.last]
                 s = _stretches(block, length, sampled)
                 if step == "tuples":
-                    yield pa.RecordBatch.from_arrays(_distinct(own, s.texts, s.leaders), ["doc_id", "key"])
+                    one = _distinct(s.texts, s.leaders)
+                    columns = [own[s.texts[one]], s.leaders[one]]
                 elif step == "stretches":
-                    kept = _listed(s.texts, s.leaders, lists[block.first:block.last])
-                    yield pa.RecordBatch.from_arrays(
-                        _distinct(own, s.texts[kept], s.leaders[kept], s.names(length)[kept]), ["doc_id", "leader", "key"])
+                    kept = np.flatnonzero(_listed(s.texts, s.leaders, lists[block.first:block.last]))
+                    names = s.names(length)
+                    kept = kept[_distinct(s.texts[kept], names[kept])]
+                    columns = [own[s.texts[kept]], names[kept], s.leaders[kept], *_sides(s, kept, block.offsets, length, sampled)]
                 else:
                     chosen = _listed(s.texts, s.names(length), lists[block.first:block.last])
                     texts, _, names = _strings(s, chosen, length)
-                    yield pa.RecordBatch.from_arrays(_distinct(own, texts, names), ["doc_id", "key"])
+                    one = _distinct(texts, names)
+                    columns = [own[texts[one]], names[one]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) if isinstance(c, np.ndarray) else c for c in columns],
+                    ["doc_id", "key", "leader", "left", "right", "again"][:len(columns)])
 
     return run
 
@@ -168,22 +201,31 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, sampled:
     tuples = stored(docs.mapInArrow(_ask("tuples", length, sampled), "doc_id long, key long"), "tuples")
     shared = stored(_holders(tuples).where("low < high").select("key"), "shared-tuples")
     found = stored(tuples.join(shared, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys")), "found-tuples")
+    discard(tuples, shared)
 
     asked = stored(docs.join(found, "doc_id").mapInArrow(
-        _ask("stretches", length, sampled), "doc_id long, leader long, key long"), "stretches")
-    firsts = stored(_holders(asked, F.first("leader").alias("leader")), "first-stretches")
-    parted = firsts.groupBy("leader").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("leader")
-    open_keys = firsts.join(parted, "leader", "left_semi").select(F.col("low").alias("doc_id"), "key")
+        _ask("stretches", length, sampled), "doc_id long, key long, leader long, left long, right long, again boolean"),
+        "stretches")
+    discard(found)
+    firsts = stored(_holders(asked, *(F.first(c).alias(c) for c in ("leader", "left", "right", "again"))), "first-stretches")
+    sides = firsts.select("low", "key", F.explode(F.array("left", "right")).alias("side")).where("side IS NOT NULL")
+    agreeing = sides.groupBy("side").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("side")
+    unclear = firsts.where("again").select("leader").distinct()
+    open_keys = (sides.join(agreeing, "side", "left_semi").select("low", "key")
+                 .unionByName(firsts.join(unclear, "leader", "left_semi").select("low", "key"))
+                 .distinct().withColumnRenamed("low", "doc_id").select("doc_id", "key"))
     known = asked.join(firsts.where("low < high").select("key", "low"), "key").where("low < doc_id").select("doc_id", "key")
     settled = stored(known.withColumn("settled", F.lit(True)).unionByName(open_keys.withColumn("settled", F.lit(False)))
                      .groupBy("doc_id").agg(F.collect_list(F.when(F.col("settled"), F.col("key"))).alias("known"),
                                             F.collect_list(F.when(~F.col("settled"), F.col("key"))).alias("open")), "settled")
+    discard(asked, firsts)
 
     strings = stored(docs.join(settled.where(F.size("open") > 0).select("doc_id", F.col("open").alias("keys")), "doc_id")
                      .mapInArrow(_ask("strings", length, sampled), "doc_id long, key long"), "strings")
     earlier = stored(_holders(strings).where("low < high").select("key", "low"), "earlier-strings")
     repeated = strings.join(earlier, "key").where("low < doc_id").groupBy("doc_id").agg(F.collect_list("key").alias("strings"))
     decided = stored(settled.join(repeated, "doc_id", "left"), "decided")
+    discard(strings, earlier, settled)
     return docs.join(decided, "doc_id", "left").mapInArrow(
         _cut(length, sampled), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
