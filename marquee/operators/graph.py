@@ -13,6 +13,8 @@ iterations deep and a lost executor costs at most those iterations.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -190,8 +192,7 @@ def connected_components(edges: DataFrame, item: str = "tconst", node: str = "nc
                 .select(node, F.coalesce("component", node).alias("component")))
 
 
-def hops_from(edges: DataFrame, source: str, item: str = "tconst", node: str = "nconst",
-              max_hops: int = 1000) -> DataFrame:
+def hops_from(edges: DataFrame, source: str, item: str = "tconst", node: str = "nconst") -> DataFrame:
     """(node, hops): least number of links from ``source`` for every node reachable from it.
 
     Breadth-first search one hop per iteration: frontier nodes -> their items -> the items'
@@ -202,7 +203,7 @@ def hops_from(edges: DataFrame, source: str, item: str = "tconst", node: str = "
     frontier = edges.where(F.col(node) == F.lit(source)).select(node).distinct()
     reached = _cut(frontier.withColumn("hops", F.lit(0)))
     frontier = reached.select(node)
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         items = edges.join(frontier, node, "left_semi").select(item).distinct()
         nxt = (edges.join(items, item, "left_semi").select(node).distinct()
                .join(reached.select(node), node, "left_anti"))
@@ -215,7 +216,7 @@ def hops_from(edges: DataFrame, source: str, item: str = "tconst", node: str = "
 
 
 def weighted_page_rank(edges: DataFrame, item: str = "tconst", node: str = "nconst",
-                       damping: float = 0.85, tolerance: float = 1e-4, max_iterations: int = 500,
+                       damping: float = 0.85, tolerance: float = 1e-4,
                        checkpoint_every: int = 4) -> DataFrame:
     """(node, rank): stationary random-walk rank on the co-credit graph.
 
@@ -241,7 +242,7 @@ def weighted_page_rank(edges: DataFrame, item: str = "tconst", node: str = "ncon
             return nodes.select(node, F.lit(None).cast("double").alias("rank"))
         ranks = state.advance(nodes.withColumn("rank", F.lit(1.0 / n)))
         unlinked = ranks.agg(F.sum(F.when(F.col("_w") == 0, F.col("rank")).otherwise(0.0)).alias("d")).first()["d"]
-        for _ in range(max_iterations):
+        while True:
             x = ranks.where(F.col("_w") > 0).select(node, (F.col("rank") / F.col("_w")).alias("_x"))
             item_sum = layouts.from_nodes(x).groupBy(item).agg(F.sum("_x").alias("_s"))
             inflow = layouts.from_items(item_sum).groupBy(node).agg(F.sum("_s").alias("_in"))

@@ -58,10 +58,10 @@ def rating_labels(ratings: DataFrame) -> DataFrame:
 
 
 def rating_pipeline(max_iter: int = 20, max_depth: int = 4, step_size: float = 0.1,
-                    min_per_leaf: int = 50, seed: int = 7) -> Pipeline:
+                    min_per_leaf: int = 50, row_share: float = 1.0, seed: int = 7) -> Pipeline:
     """Feature stages and a conservatively regularised boosted-tree learner: shallow trees,
-    a small step, large leaves and row subsampling keep it near the mean where the
-    features say little."""
+    a small step and large leaves keep it near the mean where the features say little.
+    ``row_share`` is the part of the labelled rows that each tree sees, all by default."""
     return Pipeline(stages=[
         StringIndexer(inputCol="titleType", outputCol="_type_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_type_ix"], outputCols=["_type_vec"], handleInvalid="keep"),
@@ -71,7 +71,7 @@ def rating_pipeline(max_iter: int = 20, max_depth: int = 4, step_size: float = 0
                                                                              if c != "runtimeMinutes"],
                         outputCol="features", handleInvalid="keep"),
         GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
-                     stepSize=step_size, minInstancesPerNode=min_per_leaf, subsamplingRate=0.8, seed=seed),
+                     stepSize=step_size, minInstancesPerNode=min_per_leaf, subsamplingRate=row_share, seed=seed),
     ])
 
 

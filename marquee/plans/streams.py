@@ -23,7 +23,7 @@ from marquee.streaming.ratings import (
 
 def stream_latest_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "latest_ratings")
-    query = start_latest_ratings(stream_table(spark, tables_dir, "rating_updates", 1),
+    query = start_latest_ratings(stream_table(spark, tables_dir, "rating_updates"),
                                  f"{work}/changes", f"{work}/checkpoint")
     query.awaitTermination()
     return read_latest_ratings(spark, f"{work}/changes")
@@ -31,7 +31,7 @@ def stream_latest_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stream_weekly_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "weekly_arrivals")
-    query = start_weekly_arrivals(stream_table(spark, tables_dir, "rating_updates", 1),
+    query = start_weekly_arrivals(stream_table(spark, tables_dir, "rating_updates"),
                                   f"{work}/changes", f"{work}/checkpoint")
     query.awaitTermination()
     return read_weekly_arrivals(spark, f"{work}/changes")
@@ -40,6 +40,6 @@ def stream_weekly_arrivals_job(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_landed_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "landed_stream")
     warehouse = StagingWarehouse(spark, f"{work}/staging")
-    query = start_landed_ingest(stream_table(spark, tables_dir, "tsv_lines", 1), warehouse, f"{work}/checkpoint")
+    query = start_landed_ingest(stream_table(spark, tables_dir, "tsv_lines"), warehouse, f"{work}/checkpoint")
     query.awaitTermination()
     return staged_row_counts(warehouse)

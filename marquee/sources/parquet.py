@@ -38,21 +38,21 @@ def read_published(spark: SparkSession, path: str, schema: T.StructType,
     """Read a published dataset with its own schema and column order.
 
     Parquet puts the partition column last on read and would otherwise infer its type; the
-    explicit schema and the final ``select`` restore the published layout.
+    explicit schema and the final ``select`` restore the published layout.  An empty text
+    in the partition column is stored like a missing one and read back as empty; filters on
+    the column still choose folders.
     """
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    rows = spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    if partition_by is None:
+        return rows
+    return rows.withColumn(partition_by, F.coalesce(partition_by, F.lit("")))
 
 
 def partition_layout(spark: SparkSession, path: str, partition_by: str) -> DataFrame:
-    """Per partition folder of a published dataset, the number of data files in it.
-
-    Listing comes from the file index of a Parquet scan (one row per data file), so the
-    listing is distributed like any read.
-    """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-             .option("recursiveFileLookup", "true").load(path).select("path"))
-    folder = F.regexp_extract("path", rf"/{partition_by}=([^/]*)/[^/]*$", 1)
-    return files.groupBy(folder.alias(partition_by)).agg(F.count(F.lit(1)).cast("int").alias("files"))
+    """Per value of the partition column, the number of data files that hold its rows."""
+    rows = spark.read.parquet(path).select(
+        F.coalesce(F.col(partition_by).cast("string"), F.lit("")).alias(partition_by), F.col("_metadata.file_path"))
+    return rows.groupBy(partition_by).agg(F.countDistinct("file_path").cast("int").alias("files"))
 
 
 def run_together(*jobs: Callable[[], None], max_workers: int | None = None) -> None:

@@ -127,7 +127,7 @@ class StagingWarehouse:
             per_file = per_file.unionByName(c)
         record = (files.select("file_path", "table_name").join(per_file, "file_path", "left")
                   .select("file_path", "table_name", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
-        record.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{LOADS}/load_id={load_id}")
+        record.write.mode("overwrite").parquet(f"{self.root}/{LOADS}/load_id={load_id}")
 
     def load_folder(self, root: str, resume: bool = False, load_id: str | None = None) -> DataFrame:
         """Append the files of a landing folder, each table read by a split, parallel TSV scan.

@@ -90,3 +90,12 @@ def test_rank_matches_dense_solution(credits, graph):
     worst = max(abs(got[p] - rank[index[p]]) / rank[index[p]] for p in nodes)
     assert worst < 1e-3
     assert abs(sum(got.values()) - 1.0) < 1e-6
+
+
+def test_long_chain_is_one_component_and_fully_reached(spark):
+    """Forty people, each sharing one title with the next."""
+    from marquee.operators.graph import connected_components, hops_from
+
+    edges = spark.createDataFrame([(f"t{i:02}", f"n{i + end:02}") for i in range(39) for end in (0, 1)], "tconst string, nconst string")
+    assert {tuple(r) for r in connected_components(edges).collect()} == {(f"n{i:02}", "n00") for i in range(40)}
+    assert {tuple(r) for r in hops_from(edges.where("tconst < 't08'"), "n00").collect()} == {(f"n{i:02}", i) for i in range(9)}
