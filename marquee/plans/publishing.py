@@ -29,7 +29,9 @@ def read_title_type(spark: SparkSession, path: str, title_type: str) -> DataFram
     The equality on the partition column prunes the scan to that one folder, and the
     explicit schema restores the published column order and types.
     """
-    return read_published(spark, path, BASICS_RATINGS, "titleType").where(F.col("titleType") == title_type)
+    # Only the empty type is stored under another name; others are filtered as they are.
+    return read_published(spark, path, BASICS_RATINGS, None if title_type else "titleType").where(
+        F.col("titleType") == title_type)
 
 
 def publish_single_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
