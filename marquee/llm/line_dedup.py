@@ -19,20 +19,28 @@ from marquee.llm.stages import discard, read_documents, stored
 LEAST_WORDS = 5
 
 
-def _tidy(line: Column) -> Column:
-    """The words of a line joined by single spaces."""
-    uneven = line.contains("  ") | line.startswith(" ") | line.endswith(" ")
-    for other in "\t\x0b\f\r":
-        uneven = uneven | line.contains(other)
-    return F.when(uneven, F.trim(F.regexp_replace(line, r"\s+", " "))).otherwise(line)
+#: White space inside a line.
+BLANKS = " \t\x0b\f\r"
+
+
+def _tidy(text: Column) -> Column:
+    """The text with the words of each line joined by single spaces.
+
+    Most texts are so already; looking for what is not costs less than replacing it.
+    """
+    uneven = text.startswith(" ") | text.endswith(" ")
+    for found in ("  ", " \n", "\n ", *BLANKS[1:]):
+        uneven = uneven | text.contains(found)
+    single = F.regexp_replace(text, f"[{BLANKS}]+", " ")
+    return F.when(uneven, F.regexp_replace(single, "(?md)^ | $", "")).otherwise(text)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
     rows = documents.where("text IS NOT NULL").select(
-        "doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return rows.withColumn("line", _tidy(F.col("line"))).withColumn(
-        "words", F.when(F.col("line") == "", 0).otherwise(
-            F.char_length("line") - F.char_length(F.replace("line", F.lit(" "), F.lit(""))) + 1))
+        "doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split(_tidy(F.col("text")), "\n")).alias("line_no", "line"))
+    # A space is one byte, so lengths in bytes count them without decoding the line.
+    return rows.withColumn("words", F.when(F.col("line") == "", 0).otherwise(
+        F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1))
 
 
 def _words(line: Column, count: Column) -> Column:
