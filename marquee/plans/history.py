@@ -20,13 +20,14 @@ from marquee.operators.versions import best_per_key
 from marquee.plans.sql_text import with_cleaned
 from marquee.plans.titles import clean_ratings
 from marquee.schemas import TITLE_RATINGS
-from marquee.session import checkpoint_root, new_work_dir
-from marquee.sources.parquet import publish
+from marquee.session import new_work_dir
+from marquee.sources.parquet import publish_version, read_version
 from marquee.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 KEY = ["tconst", "snapshot_ts"]
-MERGED_RATINGS = T.StructType(TITLE_RATINGS.fields + [T.StructField("snapshot_ts", T.TimestampType(), True)])
+MERGED_RATINGS = T.StructType(TITLE_RATINGS.fields + [
+    T.StructField("snapshot_ts", T.TimestampType(), True), T.StructField("loaded_at", T.TimestampType(), True)])
 
 
 def is_valid(rating: str = "averageRating", votes: str = "numVotes") -> Column:
@@ -86,31 +87,27 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 
 def merge_ratings(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert: per title the row of the greatest snapshot week wins; rows without a week
-    (the base ratings) lose to any update and compete among themselves by votes, then
-    rating.  Written as a union and one aggregation, so applying the same updates again
+    """Upsert: per title the row of the greatest snapshot week wins, and within a week the
+    one loaded last; rows without a week (the base ratings) lose to any update and compete
+    among themselves by votes, then rating.  Written as a union and one aggregation, so applying the same updates again
     returns the same table."""
-    rows = current.select("tconst", "averageRating", "numVotes", "snapshot_ts").unionByName(
-        updates.select("tconst", "averageRating", "numVotes", "snapshot_ts"))
-    return best_per_key(rows, ["tconst"], ["snapshot_ts", "numVotes", "averageRating"]).select(
-        "tconst", "averageRating", "numVotes", "snapshot_ts")
+    columns = MERGED_RATINGS.fieldNames()
+    rows = current.select(*columns).unionByName(updates.select(*columns))
+    return best_per_key(rows, ["tconst"], ["snapshot_ts", "loaded_at", "numVotes", "averageRating"]).select(*columns)
 
 
 def base_ratings(ratings: DataFrame) -> DataFrame:
-    return clean_ratings(ratings, dedupe=True).withColumn("snapshot_ts", F.lit(None).cast("timestamp"))
+    no_time = F.lit(None).cast("timestamp")
+    return clean_ratings(ratings, dedupe=True).withColumns({"snapshot_ts": no_time, "loaded_at": no_time})
 
 
 def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
-    """Apply ``updates`` to the published ratings table at ``table_path`` in place.
+    """Apply ``updates`` to the published ratings table at ``table_path``.
 
-    The merged rows are checkpointed to the shared checkpoint folder first, because a
-    Parquet path cannot be overwritten while the same job is reading it.
+    The merged rows become its next version, so a merge that stops changes nothing.
     """
-    schema = MERGED_RATINGS
-    checkpoint_root(spark)
-    merged = merge_ratings(spark.read.schema(schema).parquet(table_path), updates).checkpoint(eager=True)
-    publish(merged, table_path)
-    return spark.read.schema(schema).parquet(table_path)
+    publish_version(merge_ratings(read_version(spark, table_path, MERGED_RATINGS), updates), table_path)
+    return read_version(spark, table_path, MERGED_RATINGS).drop("loaded_at")
 
 
 # ---------------------------------------------------------------------------------------
@@ -140,7 +137,7 @@ def ratings_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_rating_updates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the base ratings table, then merge the newest weekly versions into it."""
     table = f"{new_work_dir(spark, 'published_ratings')}/ratings"
-    publish(base_ratings(read_table(spark, tables_dir, "title_ratings")), table)
+    publish_version(base_ratings(read_table(spark, tables_dir, "title_ratings")), table)
     return merge_into_table(spark, table, latest_updates(_updates(spark, tables_dir)))
 
 

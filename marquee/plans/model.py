@@ -22,6 +22,8 @@ from marquee.functions.text import NULL_MARKER
 from marquee.operators.versions import best_per_key
 from marquee.plans.people import CAST_CATEGORIES, clean_principals
 from marquee.plans.titles import clean_basics, clean_ratings
+from marquee.session import new_work_dir
+from marquee.sources.parquet import publish
 from marquee.sources.tables import read_table
 
 NUMERIC = ["startYear", "runtimeMinutes", "open_run", "adult", "people", "cast", "crew", "crew_experience"]
@@ -58,14 +60,16 @@ def rating_labels(ratings: DataFrame) -> DataFrame:
 
 
 def rating_pipeline(max_iter: int = 20, max_depth: int = 4, step_size: float = 0.1,
-                    min_per_leaf: int = 50, row_share: float = 1.0, seed: int = 7) -> Pipeline:
+                    min_per_leaf: int = 50, row_share: float = 1.0, seed: int = 7,
+                    genre_count: int = 1 << 18) -> Pipeline:
     """Feature stages and a conservatively regularised boosted-tree learner: shallow trees,
     a small step and large leaves keep it near the mean where the features say little.
-    ``row_share`` is the part of the labelled rows that each tree sees, all by default."""
+    ``row_share`` is the part of the labelled rows that each tree sees, all by default;
+    no more than the ``genre_count`` most frequent genres become features."""
     return Pipeline(stages=[
         StringIndexer(inputCol="titleType", outputCol="_type_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["_type_ix"], outputCols=["_type_vec"], handleInvalid="keep"),
-        CountVectorizer(inputCol="genre_list", outputCol="_genre_vec", binary=True, minDF=1.0),
+        CountVectorizer(inputCol="genre_list", outputCol="_genre_vec", binary=True, minDF=1.0, vocabSize=genre_count),
         Imputer(inputCols=["runtimeMinutes"], outputCols=["_runtime"], strategy="median"),
         VectorAssembler(inputCols=["_type_vec", "_genre_vec", "_runtime"] + [c for c in NUMERIC
                                                                              if c != "runtimeMinutes"],
@@ -76,7 +80,9 @@ def rating_pipeline(max_iter: int = 20, max_depth: int = 4, step_size: float = 0
 
 
 def fit_rating_model(features: DataFrame, labels: DataFrame, **params) -> PipelineModel:
-    return rating_pipeline(**params).fit(features.join(labels, "tconst", "inner"))
+    """Fit on the rated titles, with every genre as a feature."""
+    genres = features.select(F.explode("genre_list")).distinct().count()
+    return rating_pipeline(**{"genre_count": max(1, genres), **params}).fit(features.join(labels, "tconst", "inner"))
 
 
 def score_unrated(model: PipelineModel, features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -87,8 +93,11 @@ def score_unrated(model: PipelineModel, features: DataFrame, labels: DataFrame)
 
 def rating_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit on rated valid titles and return predicted ratings of the unrated ones."""
-    features = title_features(read_table(spark, tables_dir, "title_basics"),
-                              read_table(spark, tables_dir, "title_principals")).cache()
+    computed = title_features(read_table(spark, tables_dir, "title_basics"),
+                              read_table(spark, tables_dir, "title_principals"))
+    path = new_work_dir(spark, "title_features")
+    publish(computed, path)  # the fit goes over the features several times
+    features = spark.read.schema(computed.schema).parquet(path)
     labels = rating_labels(read_table(spark, tables_dir, "title_ratings"))
     model = fit_rating_model(features, labels)
     return score_unrated(model, features, labels)

@@ -42,9 +42,12 @@ def column_profile(table_name: str, df: DataFrame) -> DataFrame:
         F.sum(F.when(text & (v == NULL_MARKER), n).otherwise(0)).alias("markers"),
         F.sum(F.when(text & (v == ""), n).otherwise(0)).alias("empties"),
         F.count(v).alias("distinct_values"))
-    return profile.select(F.lit(table_name).alias("table_name"), "column_name",
-                          *[F.col(c).cast("long").alias(c) for c in
-                            ("rows", "nulls", "markers", "empties", "distinct_values")])
+    # An empty table has its columns too.
+    known = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return known.join(profile, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name",
+        *[F.coalesce(F.col(c).cast("long"), F.lit(0).cast("long")).alias(c)
+          for c in ("rows", "nulls", "markers", "empties", "distinct_values")])
 
 
 def duplicate_summary(table_name: str, df: DataFrame) -> DataFrame:

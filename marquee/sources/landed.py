@@ -100,13 +100,13 @@ def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under a landing folder with its size and the staging table it routes to.
 
     The listing is a file-source scan that reads no file content; routing uses the path
-    below ``root``.
+    below ``root``.  ``source`` spells the path as scans report it, with a space as ``%20``.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select("path", "length"))
+             .select("path", "length", F.col("_metadata.file_path").alias("source")))
     prefix = root.rstrip("/").split("://")[-1].lstrip("/") + "/"
     relative = F.regexp_replace("path", r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*" + regex_literal(prefix), "")
-    return files.select(relative.alias("file_path"), "path", "length",
+    return files.select(relative.alias("file_path"), "path", "source", "length",
                         route_table_name(relative).alias("table_name"))
 
 

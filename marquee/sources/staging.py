@@ -2,19 +2,20 @@
 
 Layout under a warehouse folder::
 
-    <table>/load_id=<id>/part-*.parquet     rows of one load (with source file and line)
-    _loads/load_id=<id>/part-*.parquet       commit record: one row per file of the load
-
-A load first writes its rows, then its commit record.  Readers see only committed loads,
-so a load stopped at any point (inside a file, between tables, before its record) leaves
-nothing visible, and running again with ``resume=True`` loads exactly the files that no
-committed load holds.  Each file is therefore appended exactly once.  A stream uses its
-batch id as the load id, so a replayed batch rewrites the same folders.
+    <table>/load_id=<id>/part-*.parquet                     rows of one load (with source file and line)
+    _loads/load_id=<id>/table_name=<table>/part-*.parquet   commit record: one row per file
+
+A load writes the rows of each table, and that table's commit record as soon as they are
+there.  Readers see only committed rows, so what a stopped load left unfinished stays
+invisible, and running again with ``resume=True`` loads exactly the files that no record
+holds.  Each file is therefore appended exactly once.  A stream derives the load id from
+its own id and the batch, so a replayed batch rewrites the same folders.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +23,15 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from marquee.schemas import STAGING
-from marquee.sources.landed import LINE_COLUMNS, data_lines, file_manifest, list_landed_files, parse_fields, scan_tsv
+from marquee.sources.landed import LINE_COLUMNS, file_manifest, list_landed_files, parse_landed, scan_tsv
 from marquee.sources.parquet import run_together
 
 LOADS = "_loads"
 LOAD_RECORD = T.StructType([
     T.StructField("file_path", T.StringType(), True),
-    T.StructField("table_name", T.StringType(), True),
     T.StructField("rows", T.LongType(), True),
     T.StructField("load_id", T.StringType(), True),
+    T.StructField("table_name", T.StringType(), True),
 ])
 
 
@@ -77,7 +78,7 @@ class StagingWarehouse:
         dynamic partition pruning limits the scan to committed load folders.
         """
         stored = self.spark.read.schema(self.stored_schema(table)).parquet(self.table_path(table))
-        committed = self.load_records().select("load_id").distinct()
+        committed = self.load_records().where(F.col("table_name") == table).select("load_id").distinct()
         visible = stored.join(committed, "load_id", "left_semi")
         cols = (LINE_COLUMNS if lineage else []) + STAGING[table].fieldNames()
         return visible.select(*cols)
@@ -101,33 +102,25 @@ class StagingWarehouse:
             routed = routed.join(done, "file_path", "left_anti")
         return routed
 
-    def write_load(self, lines: DataFrame, files: DataFrame, load_id: str) -> None:
-        """Write the rows of ``files`` for load ``load_id`` (not yet visible)."""
-        rows = data_lines(lines.join(files.select("file_path"), "file_path", "left_semi"))
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    def write_rows(self, rows: DataFrame, table: str, load_id: str) -> None:
+        """Write the rows of ``table`` for load ``load_id`` (not yet visible)."""
+        rows.write.mode("overwrite").parquet(f"{self.table_path(table)}/load_id={load_id}")
 
-        def write(table: str):
-            parsed = parse_fields(rows.where(F.col("table_name") == table), table)
-            return lambda: parsed.write.mode("overwrite").parquet(f"{self.table_path(table)}/load_id={load_id}")
+    def commit_files(self, files: DataFrame, table: str, load_id: str) -> None:
+        """Record the files of ``table`` with their row counts; this makes their rows visible."""
+        written = self.spark.read.schema(self.stored_schema(table)).parquet(
+            f"{self.table_path(table)}/load_id={load_id}")
+        counts = written.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows"))
+        record = (files.where(F.col("table_name") == table).join(counts, "file_path", "left")
+                  .select("file_path", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
+        record.write.mode("overwrite").parquet(f"{self.root}/{LOADS}/load_id={load_id}/table_name={table}")
 
-        try:
-            run_together(*[write(t) for t in STAGING])
-        finally:
-            rows.unpersist()
-
-    def commit_load(self, files: DataFrame, load_id: str, tables: list[str] | None = None) -> None:
-        """Record every file of the load with its row count; this makes the load visible."""
-        counts = [self.spark.createDataFrame([], "file_path string, rows bigint")]
-        for table in tables if tables is not None else STAGING:
-            written = self.spark.read.schema(self.stored_schema(table)).parquet(
-                f"{self.table_path(table)}/load_id={load_id}")
-            counts.append(written.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows")))
-        per_file = counts[0]
-        for c in counts[1:]:
-            per_file = per_file.unionByName(c)
-        record = (files.select("file_path", "table_name").join(per_file, "file_path", "left")
-                  .select("file_path", "table_name", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
-        record.write.mode("overwrite").parquet(f"{self.root}/{LOADS}/load_id={load_id}")
+    def _append(self, rows_of: dict[str, DataFrame], files: DataFrame, load_id: str) -> None:
+        def one(table: str, rows: DataFrame) -> None:
+            self.write_rows(rows, table, load_id)
+            self.commit_files(files, table, load_id)
+
+        run_together(*[partial(one, table, rows) for table, rows in rows_of.items()])
 
     def load_folder(self, root: str, resume: bool = False, load_id: str | None = None) -> DataFrame:
         """Append the files of a landing folder, each table read by a split, parallel TSV scan.
@@ -139,23 +132,21 @@ class StagingWarehouse:
         load_id = load_id or uuid.uuid4().hex
         files = list_landed_files(self.spark, root).where(F.col("table_name").isNotNull())
         if resume:
-            files = files.join(self.load_records().select(F.col("file_path").alias("path")), "path", "left_anti")
-        listed = files.select("path", "table_name").collect()
+            files = files.join(self.load_records().select(F.col("file_path").alias("source")), "source", "left_anti")
+        listed = files.select("path", "source", "table_name").collect()
         if not listed:
             return self.row_counts([load_id])
         by_table: dict[str, list[str]] = {}
         for row in listed:
             by_table.setdefault(row["table_name"], []).append(row["path"])
 
-        def write(table: str, paths: list[str]):
-            rows = scan_tsv(self.spark, paths, table).withColumn("line_no", F.lit(None).cast("long"))
-            return lambda: rows.select(*LINE_COLUMNS, *STAGING[table].fieldNames()).write.mode("overwrite").parquet(
-                f"{self.table_path(table)}/load_id={load_id}")
+        def rows(table: str, paths: list[str]) -> DataFrame:
+            scanned = scan_tsv(self.spark, paths, table).withColumn("line_no", F.lit(None).cast("long"))
+            return scanned.select(*LINE_COLUMNS, *STAGING[table].fieldNames())
 
-        run_together(*[write(t, p) for t, p in by_table.items()])
-        manifest = self.spark.createDataFrame([(r["path"], r["table_name"]) for r in listed],
+        manifest = self.spark.createDataFrame([(r["source"], r["table_name"]) for r in listed],
                                               "file_path string, table_name string")
-        self.commit_load(manifest, load_id, tables=list(by_table))
+        self._append({t: rows(t, paths) for t, paths in by_table.items()}, manifest, load_id)
         return self.row_counts([load_id])
 
     def load(self, lines: DataFrame, resume: bool = False, load_id: str | None = None) -> DataFrame:
@@ -166,10 +157,11 @@ class StagingWarehouse:
         self.create_tables()
         load_id = load_id or uuid.uuid4().hex
         files = self.pending_files(lines, resume).persist(StorageLevel.MEMORY_AND_DISK)
+        if resume:
+            lines = lines.join(self.load_records().select("file_path"), "file_path", "left_anti")
         try:
-            if not files.isEmpty():
-                self.write_load(lines, files, load_id)
-                self.commit_load(files, load_id)
+            tables = [r["table_name"] for r in files.select("table_name").distinct().collect()]
+            self._append({t: parse_landed(lines, t) for t in tables}, files, load_id)
         finally:
             files.unpersist()
         return self.row_counts([load_id])

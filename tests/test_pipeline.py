@@ -24,7 +24,7 @@ def lines_dir(request, data_root):
 @pytest.fixture(scope="module")
 def landing(spark, lines_dir, tmp_path_factory):
     """The landed lines of the small tables written back out as files under a folder."""
-    root = str(tmp_path_factory.mktemp("landing"))
+    root = str(tmp_path_factory.mktemp("landing") / "with space")
     files: dict[str, list[tuple[int, str]]] = {}
     for r in read_table(spark, lines_dir, "tsv_lines").collect():
         files.setdefault(r["file_path"], []).append((r["line_no"], r["line"]))

@@ -4,6 +4,8 @@ cleaning chain stays in the JVM, and no job pairs rows by a Cartesian product.""
 from __future__ import annotations
 
 from marquee.plans import network, people, reports, titles
+from marquee.plans.quality import column_profile
+from marquee.schemas import STAGING
 from marquee.sources.tables import read_table
 
 
@@ -72,3 +74,9 @@ def test_every_job_plans_without_row_udfs_or_pair_products(spark, sf0001):
         assert "BatchEvalPython" not in plan, name
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
         assert ("ArrowEvalPython" in plan) == (name in arrow_allowed), name
+
+
+def test_profile_lists_columns_of_empty_table(spark):
+    empty = spark.createDataFrame([], STAGING["title_ratings"])
+    assert sorted(column_profile("title_ratings", empty).collect()) == [
+        ("title_ratings", name, 0, 0, 0, 0, 0) for name in ("averageRating", "numVotes", "tconst")]

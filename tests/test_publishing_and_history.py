@@ -10,11 +10,11 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from marquee.plans.catalog import refresh_catalog
-from marquee.plans.history import base_ratings, latest_updates, merge_into_table, ratings_as_of
+from marquee.plans.history import MERGED_RATINGS, base_ratings, latest_updates, merge_into_table, ratings_as_of
 from marquee.plans.publishing import publish_single_file, read_title_type
 from marquee.plans.titles import clean_basics, clean_ratings, join_basics_ratings
 from marquee.schemas import CLEAN_BASICS
-from marquee.sources.parquet import publish, read_published
+from marquee.sources.parquet import publish, publish_version, read_published
 from marquee.sources.tables import read_table
 
 
@@ -71,7 +71,7 @@ def test_refresh_twice_gives_same_datasets(spark, sf0001, scratch_dir):
 
 def test_merge_is_idempotent(spark, sf0001, scratch_dir):
     table = os.path.join(scratch_dir, "ratings")
-    publish(base_ratings(read_table(spark, sf0001, "title_ratings")), table)
+    publish_version(base_ratings(read_table(spark, sf0001, "title_ratings")), table)
     updates = latest_updates(read_table(spark, sf0001, "rating_updates"))
     once = Counter(merge_into_table(spark, table, updates).collect())
     twice = Counter(merge_into_table(spark, table, updates).collect())
@@ -79,6 +79,21 @@ def test_merge_is_idempotent(spark, sf0001, scratch_dir):
     assert sum(once.values()) == len({r[0] for r in once})
 
 
+def test_restatement_with_fewer_votes_wins_after_a_stopped_merge(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "ratings")
+    week = dt.datetime(2024, 1, 1)
+
+    def loaded(day, rating, votes):
+        return spark.createDataFrame([("tt1", rating, votes, week, dt.datetime(2024, 1, day))], MERGED_RATINGS)
+
+    publish_version(loaded(2, 9.0, 100), table)
+    os.makedirs(os.path.join(table, "v00000002"))
+    with open(os.path.join(table, "v00000002", "part-0.parquet"), "w") as unfinished:
+        unfinished.write("cut short")
+    assert merge_into_table(spark, table, loaded(3, 6.0, 90)).collect() == [("tt1", 6.0, 90, week)]
+    assert merge_into_table(spark, table, loaded(2, 9.0, 100)).collect() == [("tt1", 6.0, 90, week)]
+
+
 def test_as_of_ignores_rows_loaded_later(spark):
     rows = [("tt1", 7.0, 10, dt.datetime(2023, 12, 25), dt.datetime(2023, 12, 26)),
             ("tt1", 9.0, 20, dt.datetime(2023, 12, 18), dt.datetime(2024, 1, 2)),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans.history import WEEKLY_ARRIVALS_SQL, LATEST_VALID_RATINGS_SQL
 from marquee.plans.landing import INGESTED_ROWS_SQL, staged_row_counts
+from marquee.sources.landed import parse_landed
 from marquee.sources.staging import StagingWarehouse
 from marquee.sources.tables import read_table
 from marquee.streaming.landing import start_landed_ingest
@@ -46,11 +47,15 @@ def test_plain_load_appends_again(spark, lines, sf0001, scratch_dir):
 def test_stopped_load_resumes_exactly_once(spark, lines, sf0001, scratch_dir):
     wh = StagingWarehouse(spark, os.path.join(scratch_dir, "wh"))
     wh.create_tables()
-    first_file = sorted(r["file_path"] for r in lines.select("file_path").distinct().collect())[0]
-    partial = lines.where((F.col("file_path") != first_file) | (F.col("line_no") <= 3))
-    wh.write_load(partial, wh.pending_files(partial, resume=False), "stopped")
-    assert _counts(staged_row_counts(wh)) == {t: 0 for t in _expected_rows(sf0001)}
-    wh.load(lines, resume=True)
+    routed = wh.pending_files(lines, resume=False).orderBy("file_path").collect()
+    cut_file, cut_table = routed[0]
+    in_table = [r["file_path"] for r in routed if r["table_name"] == cut_table]
+    wh.load(lines.where(~F.col("file_path").isin(in_table)), load_id="stopped")
+    begun = lines.where((F.col("file_path") == cut_file) & (F.col("line_no") <= 3))
+    wh.write_rows(parse_landed(begun, cut_table), cut_table, "stopped")
+    assert _counts(staged_row_counts(wh)) == _expected_rows(sf0001) | {cut_table: 0}
+    resumed = _counts(wh.load(lines, resume=True))
+    assert {t for t, n in resumed.items() if n} == {cut_table}
     assert _counts(staged_row_counts(wh)) == _expected_rows(sf0001)
     assert _counts(wh.load(lines, resume=True)) == {t: 0 for t in _expected_rows(sf0001)}
     assert _counts(staged_row_counts(wh)) == _expected_rows(sf0001)
@@ -105,3 +110,7 @@ def test_landed_stream_loads_each_file_once(spark, lines, sf0001, scratch_dir):
             os.path.join(land, pattern))
         start_landed_ingest(stream, wh, ckpt).awaitTermination()
     assert _counts(staged_row_counts(wh)) == _expected_rows(sf0001)
+    # A stream that starts anew adds its rows to those of the first.
+    again = spark.readStream.schema(lines.schema).parquet(os.path.join(land, "piece-00[1-3]"))
+    start_landed_ingest(again, wh, os.path.join(scratch_dir, "new-ckpt")).awaitTermination()
+    assert _counts(staged_row_counts(wh)) == {t: 2 * n for t, n in _expected_rows(sf0001).items()}
