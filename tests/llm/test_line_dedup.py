@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import random
+import re
 
-from marquee.llm.line_dedup import LEAST_WORDS, remove_repeated_lines
+from marquee.llm.line_dedup import LEAST_WORDS, _lines, remove_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, documents
 
 
@@ -61,3 +62,12 @@ def test_repeated_rows_clashing_names_and_empty_table(spark):
     rows = remove_repeated_lines(docs.unionByName(docs)).collect()
     assert sorted(r["text"] for r in rows) == ["a b c d e f\nx"] * 2 + ["y"] * 2
     assert remove_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_white_space_is_tidied_within_lines(spark):
+    texts = ["  a  b\t c \n\n \t d\r\ne\x0bf ", "a b   c\n d", "a b\nc d", "a \u2028 b\x85 c", "", " ", "\n \n"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r["doc_id"], r["line_no"]): (r["line"], r["words"]) for r in _lines(rows).collect()}
+    lines = {(i, n): [w for w in re.split(r"[ \t\x0b\f\r]+", line) if w]
+             for i, text in enumerate(texts) for n, line in enumerate(text.split("\n"))}
+    assert got == {place: (" ".join(words), len(words)) for place, words in lines.items()}
