@@ -174,48 +174,65 @@ def _links(docs: DataFrame, marks: DataFrame, shingle_words: int, least_percent:
     # Most groups hold together by their first member; the rest is compared across groups.
     links = confirmed(shared.where("first < doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     groups = link_components(links)
-    labelled = stored(shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", "first", F.coalesce("component", "doc_id").alias("group")), "grouped-keys")
-    apart = labelled.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    left = labelled.join(apart.select("key"), "key", "left_semi").select("doc_id", "group").distinct()
-    return links.unionByName(confirmed(_across_groups(shingles.join(left, "doc_id"), least_percent)))
+    others = shared.where("first < doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    others = stored(others.select("key", "doc_id", "first", F.coalesce("component", "doc_id").alias("group")), "grouped-keys")
+    apart = others.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    left = others.join(apart.select("key"), "key", "left_semi").select("first", "doc_id", "group").distinct()
+    return links.unionByName(confirmed(_across_groups(left, shingles, least_percent)))
+
+
+def _across_groups(members: DataFrame, shingles: DataFrame, least_percent: int) -> DataFrame:
+    """Candidate pairs (a, b) of different groups among the ``members`` of the same ``first``.
+
+    Each member is told by its difference from the first one: the shingles that only one of
+    the two has.  Two members differ in what their differences do not share, so similar
+    ones either differ little from the first, or share part of their differences.  The
+    former are compared with the nearest member alone.  The latter meet at a shared
+    shingle, from rare to frequent, that leaves enough others to share.  Copies that each
+    changed in their own way share next to nothing, however many they are.
+    """
+    sets = members.join(shingles.select(F.col("doc_id").alias("first"), F.col("shingles").alias("set_first")), "first")
+    each = stored(sets.join(shingles, "doc_id").select("first", "doc_id", "group", "set_first", "shingles").mapInArrow(
+        _differences(least_percent), "first long, doc_id long, group long, excess long, size long, shingle long"), "differences")
+    nearest = stored(each.groupBy("first").agg(
+        F.min("excess").alias("least"), F.min_by("doc_id", "excess").alias("nearest")), "nearest-members")
+    close = (each.select("first", "doc_id", "excess").distinct().join(nearest, "first")
+             .where("excess + least <= 0 AND doc_id != nearest")
+             .select(F.least("doc_id", "nearest").alias("a"), F.greatest("doc_id", "nearest").alias("b")))
+
+    counts = each.groupBy("first", "shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    rank = F.row_number().over(Window.partitionBy("first", "doc_id").orderBy("n", "shingle"))
+    shares = 2 * (100 + least_percent)
+    ranked = stored(each.join(counts, ["first", "shingle"]).withColumn("most", shares * (F.col("size") - rank + 1))
+                    .where("low < high").join(nearest, "first").where("most >= excess + least")
+                    .select("first", "shingle", "doc_id", "group", "excess", "most"), "shared-differences")
+    a, b = (ranked.select("first", "shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "group", "excess", "most")))
+            for side in "ab")
+    return close.unionByName(a.join(b, ["first", "shingle"]).where(
+        "doc_id_a < doc_id_b AND group_a != group_b AND least(most_a, most_b) >= excess_a + excess_b"
+    ).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")))
 
 
-def _across_groups(shingles: DataFrame, least_percent: int) -> DataFrame:
-    """Candidate pairs (a, b) of different groups among documents with their full sets.
+def _differences(least_percent: int):
+    """Task function: a row for each shingle that only one of a member and its first has.
 
-    Of two similar sets, each misses few shingles of the other.  So with shingles ordered
-    from rare to frequent, the first few of both sets, one more than may be missing, have
-    one in common.  Copies that differ too much begin with shingles of their own and meet
-    no one, however many they are.
+    Two members are similar when ``2 * (100 + least_percent)`` times the number of shingles
+    that their differences share is at least the sum of their ``excess``.
     """
-    each = stored(shingles.mapInArrow(_each_shingle, "doc_id long, group long, size long, shingle long"), "open-shingles")
-    counts = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "shingle"))
-    own = F.count(F.when(F.col("n") == 1, 1)).over(Window.partitionBy("doc_id"))
-    first = stored(each.join(counts, "shingle").withColumns({"rank": rank, "own": own})
-                   .where(f"n > 1 AND 100 * (size - rank + 1) >= {least_percent} * size").drop("rank", "n"), "rare-shingles")
-    mixed_groups = (first.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                    .where("low < high").select("shingle"))
-    first = first.join(mixed_groups, "shingle", "left_semi")
-    a, b = (first.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "group", "size", "own")))
-            for side in "ab")
-    # What only one of them has is missing from their intersection and adds to their union.
-    return a.join(b, "shingle").where(
-        "doc_id_a < doc_id_b AND group_a != group_b "
-        f"AND 100 * (size_a - own_a) >= {least_percent} * (size_a + own_b) "
-        f"AND 100 * (size_b - own_b) >= {least_percent} * (size_b + own_a)"
-    ).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                first, own = (np.frombuffer(batch[c][i].as_buffer(), np.int64) for c in ("set_first", "shingles"))
+                differing = np.setxor1d(first, own, assume_unique=True)
+                excess = (100 + least_percent) * len(differing) - (100 - least_percent) * len(own)
+                told = [batch["first"][i].as_py(), batch["doc_id"][i].as_py(), batch["group"][i].as_py(), excess, len(differing)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(np.full(len(differing), v, np.int64)) for v in told), pa.array(differing)],
+                    ["first", "doc_id", "group", "excess", "size", "shingle"])
 
-def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = batch["shingles"].to_pylist()
-        sizes = np.array([len(s) // 8 for s in sets], np.int64)
-        columns = [batch["doc_id"].to_numpy(), batch["group"].to_numpy(), sizes]
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(np.repeat(c, sizes)) for c in columns), pa.array(np.frombuffer(b"".join(sets), np.int64))],
-            ["doc_id", "group", "size", "shingle"])
+    return run
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

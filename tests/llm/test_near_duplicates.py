@@ -48,3 +48,19 @@ def test_matches_all_pairs(spark, size, percent):
 
 def test_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_copies_that_changed_in_their_own_ways(spark):
+    """Copies of one text around the limit; some took over the changes of another copy."""
+    rng = random.Random(11)
+    base = [f"b{i}" for i in range(200)]
+    texts = []
+    for i in range(120):
+        words = list(base) if i % 4 else (texts[rng.randrange(len(texts))].split() if texts else list(base))
+        for _ in range(rng.choice([2, 5, 6, 7]) if i % 4 else 3):
+            words[rng.randrange(len(words))] = f"own{i}-{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    got = {r["doc_id"]: tuple(r)[1:] for r in group_near_duplicates(documents(spark, texts), 3, 85).collect()}
+    want = expected(texts, 3, 85)
+    assert len({component for _, component, _ in want.values()}) > 10
+    assert got == want
