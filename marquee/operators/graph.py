@@ -13,6 +13,7 @@ iterations deep and a lost executor costs at most those iterations.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,9 @@ from pyspark.storagelevel import StorageLevel
 
 from marquee.session import checkpoint_root
 
+MOST_BROADCAST_KEYS = 100_000
+HOPS_PER_PIECE = 32
+
 
 def credit_edges(credits: DataFrame, item: str = "tconst", node: str = "nconst") -> DataFrame:
     """Distinct (item, node) edges with non-NULL ends."""
@@ -52,14 +56,17 @@ def co_occurrence_pairs(edges: DataFrame, item: str = "tconst", node: str = "nco
 
 
 def _hot_keys(edges: DataFrame, key: str, total: int, parts: int) -> DataFrame:
-    """Keys holding more than a quarter of an average partition of ``edges``.
+    """Keys holding more than a quarter of an average partition of ``edges``, each with the
+    number of ``_buckets`` that hold its edges in pieces of about that size.
 
-    Fewer than ``4 * parts`` keys can qualify (their counts sum to at most ``total``), so
-    the result has a proven size bound and is materialised once for broadcasting.
+    The keys are written once and counted: few enough are broadcast, more are joined as any
+    other table.
     """
     threshold = max(1, total // (4 * parts))
     degree = edges.groupBy(key).agg(F.count(F.lit(1)).alias("_degree"))
-    return _cut(degree.where(F.col("_degree") > threshold).select(key, F.lit(True).alias("_hot")))
+    hot = _cut(degree.where(F.col("_degree") > threshold)
+               .select(key, F.ceil(F.col("_degree") / threshold).alias("_buckets")))
+    return F.broadcast(hot) if hot.count() <= MOST_BROADCAST_KEYS else hot
 
 
 class _Layouts:
@@ -73,12 +80,11 @@ class _Layouts:
     A key with very many edges (a host credited on a tenth of all rows) would make one
     partition of a layout huge, and a join against a cached layout is never split by
     adaptive execution.  So keys whose degree exceeds a quarter of an average partition are
-    *hot*: their edges are spread over ``salts`` buckets by the other end's hash, and state
-    rows of hot keys are copied once per bucket before the join.
+    *hot*: their edges are spread by the other end's hash over as many buckets as they fill,
+    and state rows of hot keys are copied once per bucket before the join.
     """
 
-    def __init__(self, edges: DataFrame, item: str, node: str, salts: int = 32,
-                 edges_per_partition: int = 2_000_000):
+    def __init__(self, edges: DataFrame, item: str, node: str, edges_per_partition: int = 2_000_000):
         spark = edges.sparkSession
         edges = _cut(edges)
         total = edges.count()
@@ -86,9 +92,9 @@ class _Layouts:
         # than the cluster's task slots; the layouts are cached, so adaptive execution
         # could not merge them later.
         self.parts = max(spark.sparkContext.defaultParallelism, -(-total // edges_per_partition))
-        self.item, self.node, self.salts = item, node, salts
-        self.hot_nodes = F.broadcast(_hot_keys(edges, node, total, self.parts))
-        self.hot_items = F.broadcast(_hot_keys(edges, item, total, self.parts))
+        self.item, self.node = item, node
+        self.hot_nodes = _hot_keys(edges, node, total, self.parts)
+        self.hot_items = _hot_keys(edges, item, total, self.parts)
         self.by_node = self._salted(edges, node, item, self.hot_nodes)
         self.by_item = self._salted(edges, item, node, self.hot_items)
         # Fill both caches before any step is planned: only a materialised cache reports
@@ -97,7 +103,7 @@ class _Layouts:
         self.by_item.count()
 
     def _salted(self, edges: DataFrame, key: str, other: str, hot: DataFrame) -> DataFrame:
-        salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(other), F.lit(self.salts))).otherwise(0)
+        salt = F.coalesce(F.pmod(F.xxhash64(other), "_buckets"), F.lit(0))
         salted = edges.join(hot, key, "left").select(self.item, self.node, salt.alias("_salt"))
         laid_out = salted.repartition(self.parts, key, "_salt").sortWithinPartitions(key, "_salt")
         return laid_out.persist(StorageLevel.MEMORY_AND_DISK)
@@ -108,9 +114,8 @@ class _Layouts:
     def _spread(self, df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
         """State rows copied once per salt bucket for hot keys.  Joined to a layout, only
         these rows are shuffled (or broadcast when measured small); cached edges stay put."""
-        buckets = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(self.salts - 1).cast("long"))) \
-            .otherwise(F.array(F.lit(0).cast("long")))
-        return df.join(hot, key, "left").select(*df.columns, F.explode(buckets).alias("_salt"))
+        last = F.coalesce(F.col("_buckets") - 1, F.lit(0))
+        return df.join(hot, key, "left").select(*df.columns, F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_salt"))
 
     def from_nodes(self, state: DataFrame) -> DataFrame:
         """Edges (item, node) joined with the state of their node."""
@@ -140,10 +145,10 @@ class _State:
     def advance(self, df: DataFrame) -> DataFrame:
         self.steps += 1
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.held.append(df)
         if self.steps % self.every == 0:
             df = _cut(df)
             self.release()
-        self.held.append(df)
         return df
 
     def release(self) -> None:
@@ -196,23 +201,26 @@ def hops_from(edges: DataFrame, source: str, item: str = "tconst", node: str = "
     """(node, hops): least number of links from ``source`` for every node reachable from it.
 
     Breadth-first search one hop per iteration: frontier nodes -> their items -> the items'
-    nodes not yet reached.  Empty when the source has no edges.  The edge list is written
-    once up front, so every hop reads it rather than re-deriving it from the credits.
+    nodes not yet reached.  Empty when the source has no edges.  The edges stay where they
+    are cached; a hop moves only its frontier and items.  Neighbours of a frontier are at
+    most one hop from it, so those reached before are in it or in the one before.
     """
-    edges = _cut(edges)
-    frontier = edges.where(F.col(node) == F.lit(source)).select(node).distinct()
-    reached = _cut(frontier.withColumn("hops", F.lit(0)))
-    frontier = reached.select(node)
-    for hop in count(1):
-        items = edges.join(frontier, node, "left_semi").select(item).distinct()
-        nxt = (edges.join(items, item, "left_semi").select(node).distinct()
-               .join(reached.select(node), node, "left_anti"))
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
-            break
-        reached = _cut(reached.unionByName(nxt.withColumn("hops", F.lit(hop))))
-        frontier = nxt
-    return reached
+    layouts = _Layouts(edges, item, node)
+    try:
+        frontier = _cut(layouts.edges().where(F.col(node) == F.lit(source)).select(node).distinct())
+        previous, pieces, recent = frontier, [], [frontier.withColumn("hops", F.lit(0))]
+        for hop in count(1):
+            items = layouts.from_nodes(frontier).select(item).distinct()
+            nxt = _cut(layouts.from_items(items).select(node).distinct()
+                       .join(frontier, node, "left_anti").join(previous, node, "left_anti"))
+            if nxt.isEmpty():
+                return reduce(DataFrame.unionByName, pieces + recent)
+            recent.append(nxt.withColumn("hops", F.lit(hop)))
+            if len(recent) == HOPS_PER_PIECE:
+                pieces, recent = [*pieces, _cut(reduce(DataFrame.unionByName, recent))], []
+            previous, frontier = frontier, nxt
+    finally:
+        layouts.release()
 
 
 def weighted_page_rank(edges: DataFrame, item: str = "tconst", node: str = "nconst",

@@ -6,7 +6,9 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from marquee.operators.graph import _Layouts, connected_components, hops_from
 from marquee.plans.network import collaboration_components, person_rank, separation_from
 from marquee.sources.tables import read_table
 
@@ -92,10 +94,27 @@ def test_rank_matches_dense_solution(credits, graph):
     assert abs(sum(got.values()) - 1.0) < 1e-6
 
 
-def test_long_chain_is_one_component_and_fully_reached(spark):
+def test_long_chain_is_one_component_and_fully_reached(spark, monkeypatch):
     """Forty people, each sharing one title with the next."""
-    from marquee.operators.graph import connected_components, hops_from
-
+    monkeypatch.setattr("marquee.operators.graph.HOPS_PER_PIECE", 3)
     edges = spark.createDataFrame([(f"t{i:02}", f"n{i + end:02}") for i in range(39) for end in (0, 1)], "tconst string, nconst string")
     assert {tuple(r) for r in connected_components(edges).collect()} == {(f"n{i:02}", "n00") for i in range(40)}
     assert {tuple(r) for r in hops_from(edges.where("tconst < 't08'"), "n00").collect()} == {(f"n{i:02}", i) for i in range(9)}
+
+
+@pytest.mark.parametrize("most_broadcast", [100_000, 0])
+def test_edges_of_one_hot_person_are_spread_evenly(spark, monkeypatch, most_broadcast):
+    """A host on each of 4,000 titles, every title with one guest of its own."""
+    monkeypatch.setattr("marquee.operators.graph.MOST_BROADCAST_KEYS", most_broadcast)
+    edges = spark.range(4000).selectExpr("concat('t', id) AS tconst", "explode(array('host', concat('n', id))) AS nconst")
+    layouts = _Layouts(edges, "tconst", "nconst", edges_per_partition=250)
+    try:
+        sizes = [r["count"] for r in layouts.by_node.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 8000 and max(sizes) < 4 * 250
+        hosts = spark.createDataFrame([("host", 1)], "nconst string, x int")
+        assert layouts.from_nodes(hosts).select("tconst").distinct().count() == layouts.from_nodes(hosts).count() == 4000
+    finally:
+        layouts.release()
+    hops = hops_from(edges, "n7").groupBy("hops").count().collect()
+    assert {tuple(r) for r in hops} == {(0, 1), (1, 1), (2, 3999)}
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
