@@ -55,12 +55,21 @@ class RefreshResult:
 
 
 BASICS_JOIN_COLUMNS = ["tconst", "titleType", "primaryTitle", "originalTitle", "startYear", "endYear"]
+ROWS_PER_PARTITION = 2_000_000
 
 
 def _by_title(df: DataFrame, key: str, parts: int) -> DataFrame:
     return df.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def join_partitions(spark: SparkSession, *datasets: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions for joining published datasets, so that the largest one fills each with at
+    most ``rows_per_partition`` rows; never fewer than the cluster's task slots.  Parquet
+    files tell their row counts without being read."""
+    rows = max(df.count() for df in datasets)
+    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_partition))
+
+
 def refresh_catalog(spark: SparkSession, basics: DataFrame, ratings: DataFrame, akas: DataFrame,
                     out_dir: str, dedupe: bool = False) -> RefreshResult:
     """Clean, join and publish the six datasets under ``out_dir``."""
@@ -75,10 +84,11 @@ def refresh_catalog(spark: SparkSession, basics: DataFrame, ratings: DataFrame,
 
     # Each clean dataset is read back and hash-partitioned by title id once; the three
     # joins then meet co-partitioned inputs and shuffle nothing more.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clean_b = _by_title(result.read(spark, "basics").select(*BASICS_JOIN_COLUMNS), "tconst", parts)
-    clean_r = _by_title(result.read(spark, "ratings"), "tconst", parts)
-    clean_a = _by_title(result.read(spark, "akas"), "titleId", parts)
+    clean_b, clean_r, clean_a = (result.read(spark, name) for name in ("basics", "ratings", "akas"))
+    parts = join_partitions(spark, clean_b, clean_r, clean_a)
+    clean_b = _by_title(clean_b.select(*BASICS_JOIN_COLUMNS), "tconst", parts)
+    clean_r = _by_title(clean_r, "tconst", parts)
+    clean_a = _by_title(clean_a, "titleId", parts)
     try:
         run_together(*[df.count for df in (clean_b, clean_r, clean_a)])
         run_together(_write("basics_ratings", join_basics_ratings(clean_b, clean_r)),

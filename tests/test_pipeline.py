@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from marquee.plans.catalog import refresh_catalog
+from marquee.plans.catalog import join_partitions, refresh_catalog
 from marquee.plans.pipeline import ingest_directory, run_pipeline
 from marquee.schemas import STAGING
 from marquee.sources.landed import list_landed_files, parse_landed
@@ -68,3 +68,9 @@ def test_pipeline_from_raw_files(spark, landing, lines_dir, tmp_path):
         assert Counter(map(str, result.read(spark, name).collect())) == \
             Counter(map(str, direct.read(spark, name).collect())), name
     assert result.read(spark, "basics").count() > 0
+
+
+def test_join_partitions_follow_the_largest_dataset(spark):
+    slots = spark.sparkContext.defaultParallelism
+    assert join_partitions(spark, spark.range(5), spark.range(0)) == slots
+    assert join_partitions(spark, spark.range(5), spark.range(1001), rows_per_partition=10) == 101
