@@ -1,6 +1,6 @@
-"""Remove lines that nearly repeat an earlier line of the corpus.
+"""Remove lines that repeat an earlier line of the corpus, or nearly do.
 
-Two lines are near copies when at most one word was inserted, deleted or replaced.  Such a
+Exact copies are found by a hash of the line, however short it is.  Two longer lines are near copies when at most one word was inserted, deleted or replaced.  Such a
 pair is found by its deletion neighbourhood: every line gives a key for itself and one for
 each word left out, near copies share a key, and the earliest line of a key is a minimum,
 so no pairs are formed however many copies there are.  Because one edit leaves the first or
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from marquee.llm.stages import discard, read_documents, stored
 
-#: Shorter lines repeat by chance and stay.
+#: Shorter lines are an edit apart by chance, so only their exact copies go.
 LEAST_WORDS = 5
-
-
+#: A letter, with its marks, of a script that puts no spaces between words.  It is compared
+#: like a word, and two of them are as long as one.
+UNSPACED = (r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}&&[^\p{M}]]"
+            r"[\p{M}\u30FC]*")
 #: White space inside a line.
 BLANKS = " \t\x0b\f\r"
 
@@ -36,11 +38,20 @@ def _tidy(text: Column) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    rows = documents.where("text IS NOT NULL").select(
-        "doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split(_tidy(F.col("text")), "\n")).alias("line_no", "line"))
+    """The lines of each text with their number of words, and whether they are ``long``
+    enough for near copies."""
+    # The scripts without spaces begin at U+0E00; most texts have no character from there on.
+    unspaced = (F.octet_length("text") > F.char_length("text")) & F.col("text").rlike(r"[^\x00-\u0DFF]")
+    texts = documents.where("text IS NOT NULL").select(
+        "doc_id", F.xxhash64("text").alias("text_key"), unspaced.alias("unspaced"),
+        F.when(unspaced, F.regexp_replace("text", UNSPACED, " $0 ")).otherwise(F.col("text")).alias("text"))
+    rows = texts.select("doc_id", "text_key", "unspaced",
+                        F.posexplode(F.split(_tidy(F.col("text")), "\n")).alias("line_no", "line"))
     # A space is one byte, so lengths in bytes count them without decoding the line.
-    return rows.withColumn("words", F.when(F.col("line") == "", 0).otherwise(
+    rows = rows.withColumn("words", F.when(F.col("line") == "", 0).otherwise(
         F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit(""))) + 1))
+    letters = F.when(F.col("unspaced"), F.regexp_count("line", F.lit(UNSPACED))).otherwise(0)
+    return rows.withColumn("long", 2 * F.col("words") - letters >= 2 * LEAST_WORDS).drop("unspaced")
 
 
 def _words(line: Column, count: Column) -> Column:
@@ -67,7 +78,7 @@ def _near_copies(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     wanted = halves.join(shared, "half", "left_semi").select("line_key").distinct()
     places = distinct.join(wanted, "line_key", "left_semi").select("line_key", "place")
     texts = stored(
-        _lines(documents).where(F.col("words") >= LEAST_WORDS)
+        _lines(documents).where("long")
         .select(F.struct("doc_id", "line_no").alias("place"), "line", "words", F.xxhash64("line").alias("line_key"))
         .join(places, ["line_key", "place"]).dropDuplicates(["line_key"]), "candidate-lines")
 
@@ -119,19 +130,19 @@ def _one_edit_apart(found: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` with near copies of earlier lines taken out of ``text``, and
+    """``documents`` with copies and near copies of earlier lines taken out of ``text``, and
     ``lines`` and ``lines_removed`` in front.
 
     Lines are ordered by ``doc_id`` and their place in the text.  A line goes when an
-    earlier one has the same words, or all but one word inserted, deleted or replaced;
-    lines are judged on the input, not on what is left.  Lines of fewer than ``LEAST_WORDS``
-    words stay.  A null text stays null and an empty one empty.  Rows that repeat both id
+    earlier one has the same words, or, from ``LEAST_WORDS`` words on, all but one word
+    inserted, deleted or replaced; lines are judged on the input, not on what is left.  In
+    scripts without spaces each letter is compared like a word.  Blank lines stay.  A null text stays null and an empty one empty.  Rows that repeat both id
     and text are judged alike, and an empty table gives no rows.  Columns other than
     ``doc_id`` and ``text`` pass through under their own names.
     """
     lines = stored(_lines(documents).select(
-        "doc_id", "text_key", "line_no", F.when(F.col("words") >= LEAST_WORDS, F.xxhash64("line")).alias("line_key"),
-        F.when(F.col("words") >= LEAST_WORDS, _halves(F.col("line"), F.col("words"))).alias("halves")), "lines")
+        "doc_id", "text_key", "line_no", F.when(F.col("words") > 0, F.xxhash64("line")).alias("line_key"),
+        F.when(F.col("long"), _halves(F.col("line"), F.col("words"))).alias("halves")), "lines")
     distinct = stored(
         lines.where("line_key IS NOT NULL").groupBy("line_key", "halves")
         .agg(F.min(F.struct("doc_id", "line_no")).alias("place"), F.count(F.lit(1)).alias("n")), "distinct-lines")

@@ -26,10 +26,11 @@ def expected(texts):
         kept = []
         for line in text.split("\n"):
             words = line.split()
-            near = len(words) >= LEAST_WORDS and any(one_edit(words, s) for s in seen)
-            if len(words) >= LEAST_WORDS:
+            gone = words in seen or len(words) >= LEAST_WORDS and any(
+                one_edit(words, s) for s in seen if len(s) >= LEAST_WORDS)
+            if words:
                 seen.append(words)
-            if not near:
+            if not gone:
                 kept.append(line)
         out[doc] = "\n".join(kept)
     return out
@@ -57,6 +58,22 @@ def test_matches_brute_force(spark):
                for r in rows if r["text"])
 
 
+def test_copies_of_short_lines_go_and_blank_lines_stay(spark):
+    texts = ["All rights reserved.\n\none two", "one  two\n\nAll rights reserved.\none three"]
+    rows = {r["doc_id"]: r for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    assert [rows[i]["text"] for i in (0, 1)] == [texts[0], "\none three"]
+    assert [rows[i]["lines_removed"] for i in (0, 1)] == [0, 2]
+
+
+def test_scripts_without_spaces(spark):
+    # Made-up lines: a first one, its copy, one with a letter replaced, and one of other words.
+    texts = ["今天我们在公园里看见了一只白猫。", "今天我们在公园里看见了一只白猫。", "今天我们在公园里看见了一只黑猫。", "明天他想去图书馆借两本新书。",
+             "วันนี้เราเห็นแมวสีขาวในสวน", "วันนี้เราเห็นแมวสีขาวในสวน", "วันนี้เราเห็นแมวสีขาวในสวย", "พรุ่งนี้เขาจะไปห้องสมุด",
+             "カードを机の上に置いてください", "カードを机の下に置いてください", "第一章", "第二章", "第一章"]
+    rows = remove_repeated_lines(documents(spark, texts)).where("lines_removed = 1").collect()
+    assert {r["doc_id"] for r in rows} == {1, 2, 5, 6, 9, 12}
+
+
 def test_repeated_rows_clashing_names_and_empty_table(spark):
     docs = documents(spark, ["a b c d e f\nx", "a b c d e g\ny"]).selectExpr("*", "1 AS line_key", "2 AS d")
     rows = remove_repeated_lines(docs.unionByName(docs)).collect()
