@@ -1,9 +1,7 @@
 """Byte-level BPE: encode texts to token ids and decode ids to texts.
 
-A text is split into pre-tokens, and each pre-token is merged on its own.  A segment tree
-holds the merge rank of every adjacent pair; its root is the leftmost pair of lowest rank.
-A merge changes three leaves, so a pre-token of n bytes takes O(n log n) steps however long
-it is.  The trees of all short pre-tokens that a batch brings anew are worked side by side.
+A text is split into pre-tokens, and each pre-token is merged on its own, with a segment tree
+over its adjacent pairs (see :mod:`marquee.llm.merge_trees`).
 """
 
 from __future__ import annotations
@@ -11,7 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -20,17 +18,17 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.merge_trees import MergedPieces, MergeTable, ranges
 from marquee.llm.stages import read_documents
 
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Two white-space characters in a row, whose split depends on what follows them.
 WHITE_RUN = re.compile(r"\s\s")
-#: Pieces of text whose ids a Python worker remembers.  Bounds its memory, not the result.
-REMEMBERED = 250_000
-TEXTS_AT_ONCE = 500
-NO_PAIR = 1 << 62
-#: Pre-tokens of up to so many bytes are merged side by side.
-SHORT, NO_SHORT_PAIR = 64, 1 << 30
+#: A white-space character between others.
+LONE_SPACE = re.compile(r"(?<=\S)[ \n](?=\S)")
+#: Texts are worked in slices of about so many characters, and so many texts or pieces at
+#: once, which bounds the memory of a task.
+SLICE_CHARS, TEXTS_AT_ONCE, PIECES_AT_ONCE = 1 << 20, 500, 400_000
 
 
 def byte_letters() -> list[str]:
@@ -52,6 +50,47 @@ def cut_text(text: str) -> list[str]:
     return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
+def slices(text: str) -> Iterator[str]:
+    """``text`` in slices of bounded length, cut where a pre-token begins if there is such a place."""
+    at = 0
+    while len(text) - at > SLICE_CHARS and (cut := LONE_SPACE.search(text, at + SLICE_CHARS)):
+        yield text[at:cut.start()]
+        at = cut.start()
+    yield text[at:]
+
+
+class Vocabulary:
+    """The bytes that token ids stand for."""
+
+    def __init__(self, tokens: dict[int, bytes]):
+        sizes = np.zeros(max(tokens) + 1, np.int64)
+        sizes[list(tokens)] = list(map(len, tokens.values()))
+        self.data = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), np.uint8)
+        self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
+
+    def bytes_of(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of texts of ``counts`` ids each, joined, and where each text begins and ends."""
+        ends = np.concatenate([[0], np.cumsum(self.sizes[ids])])
+        parts = [self.data[ranges(self.starts[some], self.sizes[some])]
+                 for some in np.split(ids, range(SLICE_CHARS, len(ids), SLICE_CHARS))]
+        return np.concatenate(parts), ends[np.concatenate([[0], np.cumsum(counts)])]
+
+
+def strings(data: np.ndarray, offsets: np.ndarray, broken=lambda part: part.decode(errors="replace")) -> pa.Array:
+    """The UTF-8 texts between ``offsets``; those that are no valid UTF-8 are made by ``broken``."""
+    begins = offsets[:-1][offsets[:-1] < len(data)]
+    try:
+        str(data.data, "utf-8")
+        whole = not (data[begins] & 0xC0 == 0x80).any()
+    except UnicodeDecodeError:
+        whole = False
+    if whole:
+        return pa.LargeStringArray.from_buffers(
+            len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
+    rows = [data[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
+    return pa.array([broken(row) for row in rows], pa.string())
+
+
 class BytePairCoder:
     """Encoder and decoder of one vocabulary, from the JSON text of its tokenizer file."""
 
@@ -59,181 +98,75 @@ class BytePairCoder:
         told = json.loads(tokenizer_json)
         vocabulary = told["model"]["vocab"]
         letters = byte_letters()
-        self.byte_ids = [vocabulary[c] for c in letters]
+        self.byte_ids = np.array([vocabulary[c] for c in letters], np.int32)
         values = {c: b for b, c in enumerate(letters)}
-        self.token_bytes = {i: bytes(map(values.__getitem__, token)) for token, i in vocabulary.items()}
-        self.merges: dict[tuple[int, int], int] = {}
-        self.merged: list[int] = []
-        for rank, pair in enumerate(told["model"]["merges"]):
-            left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[vocabulary[left], vocabulary[right]] = rank
-            self.merged.append(vocabulary[left + right])
+        tokens = {i: bytes(map(values.__getitem__, token)) for token, i in vocabulary.items()}
+        merges = [pair if isinstance(pair, list) else pair.split(" ") for pair in told["model"]["merges"]]
+        left, right = (np.array([vocabulary[pair[side]] for pair in merges]) for side in (0, 1))
+        merged = np.array([vocabulary[a + b] for a, b in merges])
+        self.table = MergeTable(left, right, np.arange(len(merges)), merged)
         self.special = {t["content"]: t["id"] for t in told["added_tokens"]}
-        self.token_bytes |= {i: content.encode() for content, i in self.special.items()}
+        self.vocabulary = Vocabulary(tokens | {i: content.encode() for content, i in self.special.items()})
         whole = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.special_pattern = regex.compile(f"({whole})") if whole else None
-        pairs = np.array([a << 32 | b for a, b in self.merges], np.int64)
-        self.pair_order = np.argsort(pairs)
-        self.pairs = np.append(pairs[self.pair_order], np.int64(2**62))
-        self.merged_ids = np.array(self.merged, np.int32)
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
-
-    def merge_word(self, word: str) -> tuple[int, ...]:
-        """Token ids of one pre-token."""
-        ids = [self.byte_ids[b] for b in word.encode()]
-        pairs = len(ids) - 1
-        if pairs < 1:
-            return tuple(ids)
-        merges, merged = self.merges, self.merged
-        shift = pairs.bit_length()
-        place = (1 << shift) - 1
-        # Leaf ``pairs + i`` belongs to the pair that starts at symbol i: its rank, then i.
-        tree = [NO_PAIR] * pairs + [
-            NO_PAIR if (rank := merges.get(pair)) is None else rank << shift | i
-            for i, pair in enumerate(zip(ids, ids[1:]))]
-        for node in range(pairs - 1, 0, -1):
-            a, b = tree[2 * node], tree[2 * node + 1]
-            tree[node] = a if a < b else b
-        after, before = list(range(1, pairs + 2)), list(range(-1, pairs))
-        while (best := tree[1]) != NO_PAIR:
-            left = best & place
-            right = after[left]
-            ids[left] = merged[best >> shift]
-            ids[right] = -1
-            following = after[left] = after[right]
-            changed = []
-            if right < pairs:
-                changed.append((right, NO_PAIR))
-            if following <= pairs:
-                before[following] = left
-                rank = merges.get((ids[left], ids[following]))
-                changed.append((left, NO_PAIR if rank is None else rank << shift | left))
-            else:
-                changed.append((left, NO_PAIR))
-            if (previous := before[left]) >= 0:
-                rank = merges.get((ids[previous], ids[left]))
-                changed.append((previous, NO_PAIR if rank is None else rank << shift | previous))
-            for leaf, value in changed:
-                node = pairs + leaf
-                tree[node] = value
-                while node > 1:
-                    other = tree[node ^ 1]
-                    node >>= 1
-                    value = value if value < other else other
-                    if tree[node] == value:
-                        break
-                    tree[node] = value
-        return tuple([i for i in ids if i >= 0])
-
-    def _short_ranks(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Leaf values of pairs of ids: merge rank, then place; an id of -1 pairs with none."""
-        pair = left.astype(np.int64) << 32 | right
-        at = np.searchsorted(self.pairs, pair)
-        found = self.pairs[at] == pair
-        rank = self.pair_order[np.where(found, at, 0)]
-        return np.where(found & (right >= 0), rank * SHORT + place, NO_SHORT_PAIR).astype(np.int32)
-
-    def _merge_short(self, words: list[bytes], width: int) -> list[tuple[int, ...]]:
-        """Token ids of pre-tokens of at most ``width`` bytes, one segment tree in each row."""
-        n = len(words)
-        lengths = np.fromiter(map(len, words), np.int64, n)
-        ids = np.full((n, width + 1), -1, np.int32)
-        ids[:, :width][np.arange(width) < lengths[:, None]] = np.array(self.byte_ids, np.int32)[
-            np.frombuffer(b"".join(words), np.uint8)]
-        tree = np.full((n, 2 * width), NO_SHORT_PAIR, np.int32)
-        tree[:, width:] = self._short_ranks(ids[:, :-1], ids[:, 1:], np.arange(width))
-        half = width // 2
-        while half:
-            tree[:, half:2 * half] = np.minimum(tree[:, 2 * half:4 * half:2], tree[:, 2 * half + 1:4 * half:2])
-            half //= 2
-        # Flat views: row r's symbol i is at r * (width + 1) + i, its node k at r * 2 * width + k.
-        symbols, nodes = ids.reshape(-1), tree.reshape(-1)
-        after = np.tile(np.minimum(np.arange(1, width + 2), width), n)
-        before = np.tile(np.arange(-1, width), n)
-        row = np.arange(n)
-        while len(row := row[nodes.take(row * 2 * width + 1) < NO_SHORT_PAIR]):
-            own, top = row * (width + 1), row * 2 * width
-            best = nodes.take(top + 1)
-            left = best % SHORT
-            right = after.take(own + left)
-            following = after.take(own + right)
-            previous = before.take(own + left)
-            merged = self.merged_ids.take(best // SHORT)
-            symbols[own + left] = merged
-            symbols[own + right] = -1
-            after[own + left] = following
-            before[own + following] = left
-            nodes[top + width + right] = NO_SHORT_PAIR
-            nodes[top + width + left] = self._short_ranks(merged, symbols.take(own + following), left)
-            linked = np.flatnonzero(previous >= 0)
-            previous = previous[linked]
-            nodes[top[linked] + width + previous] = self._short_ranks(
-                symbols.take(own[linked] + previous), merged[linked], previous)
-            for first, leaf in ((top, right), (top, left), (top[linked], previous)):
-                node = (width + leaf) >> 1
-                while node.size and node[0]:
-                    below = first + 2 * node
-                    nodes[first + node] = np.minimum(nodes.take(below), nodes.take(below + 1))
-                    node >>= 1
-        kept = ids >= 0
-        flat, ends = ids[kept].tolist(), np.cumsum(kept.sum(axis=1)).tolist()
-        return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]
-
-    def merge_words(self, words: list[str]) -> dict[str, tuple[int, ...]]:
-        """Token ids of each pre-token."""
-        made, by_width = {}, {}
-        for word in words:
-            size = len(data := word.encode())
-            if size > SHORT:
-                made[word] = self.merge_word(word)
-            else:
-                by_width.setdefault(max(2, 1 << (size - 1).bit_length()), []).append((word, data))
-        for width, group in by_width.items():
-            made.update(zip([w for w, _ in group], self._merge_short([d for _, d in group], width)))
-        return made
-
-    def learn(self, pieces: Iterable[str]) -> None:
-        """Remember the token ids of ``pieces``; each is cut into its pre-tokens first.
-
-        What has not been used since the memory was last full is forgotten.
-        """
-        used = set(pieces)
-        new = used.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, self.older = {p: self.known[p] for p in used.difference(new)}, self.known
-        again = new.intersection(self.older)
-        self.known.update((p, self.older[p]) for p in again)
-        cut = {p: [p] if p.isalpha() or p[:1] == " " and p[1:].isalpha() else PRE_TOKEN.findall(p)
-               for p in new.difference(again)}
-        words = self.merge_words(list(set(chain.from_iterable(cut.values()))))
-        for piece, own in cut.items():
-            self.known[piece] = words[piece] if len(own) == 1 else tuple(chain.from_iterable(map(words.get, own)))
-
-    def _pieces(self, text: str) -> list[str | int]:
+        self.pieces = MergedPieces(self._merge)
+
+    def _merge(self, pieces: list[str | int]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of distinct pieces, each cut into its pre-tokens; an id stands for itself."""
+        cut = [[p] if p.__class__ is int else PRE_TOKEN.findall(p) for p in pieces]
+        places: dict[str | int, int] = {}
+        own = np.fromiter((places.setdefault(w, len(places)) for w in chain.from_iterable(cut)), np.int64)
+        data = [b"\0" if w.__class__ is int else w.encode() for w in places]
+        ids, lengths = self.table.merge(self.byte_ids[np.frombuffer(b"".join(data), np.uint8)],
+                                        np.fromiter(map(len, data), np.int64, len(data)))
+        starts = np.cumsum(lengths) - lengths
+        for place, word in enumerate(places) if self.special else ():
+            if word.__class__ is int:
+                ids[starts[place]] = word
+        ends = np.concatenate([[0], np.cumsum(lengths[own])])[np.cumsum([0, *map(len, cut)])]
+        return ids[ranges(starts[own], lengths[own])], np.diff(ends)
+
+    def _cut(self, text: str) -> Iterator[list[str | int]]:
         """``text`` cut where pre-tokens begin, with the ids of special tokens between."""
-        if self.special_pattern and self.special_pattern.search(text):
-            parts = self.special_pattern.split(text)
-            return list(chain.from_iterable(
-                [self.special[p]] if p in self.special else self._pieces(p) for p in parts))
-        return cut_text(text)
-
-    def ids_of(self, word: str) -> tuple[int, ...]:
-        """Token ids of one pre-token, remembered or merged now."""
-        return self.known.get(word) or self.merge_word(word)
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Token ids of each text; the vocabulary's special tokens are recognised in it."""
-        cut = [self._pieces(text) for text in texts]
-        self.learn(p for p in chain.from_iterable(cut) if p.__class__ is str)
-        known = self.known
-        return [list(chain.from_iterable(map(known.__getitem__, pieces))) if not any(p.__class__ is int for p in pieces)
-                else list(chain.from_iterable((p,) if p.__class__ is int else known[p] for p in pieces))
-                for pieces in cut]
-
-    def decode(self, ids) -> str:
-        """The text of token ids; bytes that form no character become U+FFFD."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode(errors="replace")
+        special = any(map(text.__contains__, self.special))
+        for part in self.special_pattern.split(text) if special else [text]:
+            if special and part in self.special:
+                yield [self.special[part]]
+            else:
+                yield from map(cut_text, slices(part))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts, joined, and the number of each text; special tokens are recognised."""
+        return encode_cut(self.pieces, map(self._cut, texts), len(texts))
+
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The texts of ``counts`` token ids each; bytes that form no character become U+FFFD."""
+        return strings(*self.vocabulary.bytes_of(ids, counts))
+
+
+def encode_cut(known: MergedPieces, cut_texts: Iterator[Iterator[list]], texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of texts given as lists of pieces, joined, and the number of each text."""
+    made, counts = [np.zeros(0, np.int32)], np.zeros(texts, np.int64)
+    pieces, owners, sizes = [], [], []
+
+    def work() -> None:
+        ids, lengths = known.ids_of(pieces)
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([0, *sizes])]
+        np.add.at(counts, owners, np.diff(ends))
+        made.append(ids)
+        for told in (pieces, owners, sizes):
+            told.clear()
+
+    for row, parts in enumerate(cut_texts):
+        for part in parts:
+            pieces += part
+            owners.append(row)
+            sizes.append(len(part))
+            if len(pieces) > PIECES_AT_ONCE:
+                work()
+    if pieces:
+        work()
+    return np.concatenate(made), counts
 
 
 _CODERS: dict[int, BytePairCoder] = {}
@@ -263,12 +196,11 @@ def _encode_batches(tokenizer_json: str):
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                encoded = coder.encode([text or "" for text in part["text"].to_pylist()])
-                offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-                ids = pa.array(np.fromiter(chain.from_iterable(encoded), np.int32, offsets[-1]))
+                ids, counts = coder.encode([text or "" for text in part["text"].to_pylist()])
+                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), ids),
-                     pa.array(list(map(coder.decode, encoded)), pa.string())], ["doc_id", "ids", "text"])
+                    [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
+                     coder.decode(ids, counts)], ["doc_id", "ids", "text"])
 
     return run
 

@@ -6,8 +6,9 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from marquee.llm.bpe import PRE_TOKEN, coder_of, default_tokenizer, encode_and_decode
-from marquee.llm.edit_counts import count_tokens_through_edits, private_data_edits
+from marquee.llm.bpe import BytePairCoder, default_tokenizer, encode_and_decode
+from marquee.llm.edit_counts import count_pieces, edit_counted, private_data_edits
+from marquee.llm.merge_trees import MergedPieces
 from tests.llm.corpus import ODD_TEXTS, documents
 
 PIECES = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", "　", "a", "b", "é", "'s", "'re", "'", "1", "²", "!", "...",
@@ -32,24 +33,63 @@ def test_same_ids_as_the_tokenizers_library_and_exact_round_trip(spark, texts):
         assert row["text"] == text
 
 
-def test_counts_after_edits_equal_a_full_encoding(spark, texts):
-    coder, rng, rows, want = coder_of(default_tokenizer()), random.Random(5), [], {}
+def random_edits(rng, text):
+    cuts = sorted(rng.choices(range(len(text) + 1), k=2 * rng.randrange(4)))
+    edits = [(a, b, "".join(rng.choices(PIECES, k=rng.randrange(4)))) for a, b in zip(cuts[::2], cuts[1::2])]
+    return [e for e, later in zip(edits, [*edits[1:], None]) if later is None or e[1] < later[0]]
 
-    def count(text):
-        return sum(len(coder.merge_word(p)) for p in PRE_TOKEN.findall(text))
 
-    for i, text in enumerate(texts):
-        cuts = sorted(rng.sample(range(len(text or "") + 1), min(len(text or "") + 1, 2 * rng.randrange(4))))
-        edits = [(a, b, "".join(rng.choices(PIECES, k=rng.randrange(4)))) for a, b in zip(cuts[::2], cuts[1::2])]
-        after = text or ""
-        for a, b, new in reversed(edits):
-            after = after[:a] + new + after[b:]
-        rows.append((i, text, edits or None))
-        want[i] = (count(text or ""), len(edits), count(after))
-    df = spark.createDataFrame(
-        rows, "doc_id long, text string, edits array<struct<start: int, end: int, replacement: string>>")
-    got = {r["doc_id"]: tuple(r)[1:4] for r in count_tokens_through_edits(df, default_tokenizer()).collect()}
-    assert got == want
+def test_every_round_of_edits_counts_like_a_full_encoding(spark, texts, scratch_dir):
+    """Also for insertions at either end, and on counts that were written and read back."""
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    rng, tokenizer = random.Random(5), default_tokenizer()
+    counted = count_pieces(documents(spark, texts), tokenizer)
+    current = dict(enumerate(texts))
+    for turn in range(3):
+        made = {i: random_edits(rng, text or "") for i, text in current.items()}
+        edits = spark.createDataFrame(
+            [(i, e or None) for i, e in made.items()],
+            "doc_id long, edits array<struct<start: int, end: int, replacement: string>>")
+        edit_counted(counted.join(edits, "doc_id"), tokenizer).write.parquet(f"{scratch_dir}/{turn}")
+        counted = spark.read.parquet(f"{scratch_dir}/{turn}")
+        for row in counted.collect():
+            before = after = current[row["doc_id"]] or ""
+            for a, b, new in reversed(made[row["doc_id"]]):
+                after = after[:a] + new + after[b:]
+            assert (row["text"] or "") == after
+            assert row["n_tokens"] == len(library.encode(before, add_special_tokens=False).ids)
+            assert row["n_tokens_edited"] == sum(row["counts"]) == len(library.encode(after, add_special_tokens=False).ids)
+            assert sum(row["sizes"]) == len(after)
+            current[row["doc_id"]] = after
+
+
+def test_a_small_edit_encodes_little_of_a_long_text(spark):
+    text = "one two three " * 50_000
+    edits = spark.createDataFrame([(0, [(350_000, 350_003, "x y")]), (1, [(7, 7, "z")])],
+                                  "doc_id long, edits array<struct<start: int, end: int, replacement: string>>")
+    counted = count_pieces(documents(spark, [text, text]), default_tokenizer())
+    for row in edit_counted(counted.join(edits, "doc_id"), default_tokenizer()).collect():
+        assert row["n_chars_encoded"] < 40
+
+
+def test_texts_longer_than_a_slice(spark):
+    text = "Some words, and  more\n\nof them <|endoftext|> é " * 60_000
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    row = encode_and_decode(documents(spark, [text]), default_tokenizer()).first()
+    assert row["ids"] == library.encode(text, add_special_tokens=False).ids and row["text"] == text
+
+
+def test_pieces_are_forgotten_and_merged_again():
+    coder = BytePairCoder(default_tokenizer())
+    small = MergedPieces(coder._merge, pieces=40, ids=200)
+    rng = random.Random(1)
+    for _ in range(60):
+        pieces = [f" word{rng.randrange(90)}" for _ in range(25)]
+        ids, counts = small.ids_of(pieces)
+        want = [coder.pieces.ids_of([p])[0].tolist() for p in pieces]
+        assert ids.tolist() == sum(want, []) and counts.tolist() == list(map(len, want))
+        assert len(small.slots) <= 65
 
 
 def test_private_data_is_found(spark):
@@ -62,4 +102,5 @@ def test_private_data_is_found(spark):
 
 def test_empty_table(spark):
     assert encode_and_decode(documents(spark, []), default_tokenizer()).count() == 0
-    assert count_tokens_through_edits(private_data_edits(documents(spark, [])), default_tokenizer()).count() == 0
+    counted = count_pieces(documents(spark, []), default_tokenizer())
+    assert edit_counted(private_data_edits(counted), default_tokenizer()).count() == 0
