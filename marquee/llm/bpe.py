@@ -50,10 +50,10 @@ def cut_text(text: str) -> list[str]:
     return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
-def slices(text: str) -> Iterator[str]:
-    """``text`` in slices of bounded length, cut where a pre-token begins if there is such a place."""
+def slices(text: str, place: re.Pattern = LONE_SPACE) -> Iterator[str]:
+    """``text`` in slices of bounded length, each cut before the next ``place``, if there is one."""
     at = 0
-    while len(text) - at > SLICE_CHARS and (cut := LONE_SPACE.search(text, at + SLICE_CHARS)):
+    while len(text) - at > SLICE_CHARS and (cut := place.search(text, at + SLICE_CHARS)):
         yield text[at:cut.start()]
         at = cut.start()
     yield text[at:]
