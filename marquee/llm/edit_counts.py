@@ -20,7 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from marquee.llm.bpe import PRE_TOKEN, TEXTS_AT_ONCE, BytePairCoder, coder_of, cut_text, default_tokenizer, slices
+from marquee.llm.bpe import (
+    PIECES_AT_ONCE,
+    PRE_TOKEN,
+    TEXTS_AT_ONCE,
+    BytePairCoder,
+    coder_of,
+    cut_text,
+    default_tokenizer,
+    slices,
+)
 from marquee.llm.stages import read_documents
 
 #: A pre-token's end depends on at most so many characters after it.
@@ -168,13 +177,17 @@ def _count_batches(tokenizer_json: str):
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                sizes, counts = [], []
-                for text in part["text"].to_pylist():
-                    cut = [list(filter(None, cut_text(some))) for some in slices(text or "")]
-                    sizes.append(np.fromiter(map(len, chain.from_iterable(cut)), np.int32))
-                    counts.append(np.concatenate(list(map(coder.pieces.counts_of, cut))))
+                cut = [list(filter(None, chain.from_iterable(map(cut_text, slices(text or "")))))
+                       for text in part["text"].to_pylist()]
+                pieces = list(chain.from_iterable(cut))
+                counts = [coder.pieces.counts_of(pieces[i:i + PIECES_AT_ONCE])
+                          for i in range(0, len(pieces), PIECES_AT_ONCE)]
+                offsets = pa.array(np.cumsum([0, *map(len, cut)], dtype=np.int32))
+                sizes = np.fromiter(map(len, pieces), np.int32, len(pieces))
+                counts = np.concatenate([np.zeros(0, np.int64), *counts]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["text"], _lists(sizes), _lists(counts)], ["doc_id", "text", "sizes", "counts"])
+                    [part["doc_id"], part["text"], pa.ListArray.from_arrays(offsets, pa.array(sizes)),
+                     pa.ListArray.from_arrays(offsets, pa.array(counts))], ["doc_id", "text", "sizes", "counts"])
 
     return run
 

@@ -220,4 +220,5 @@ class MergedPieces:
 
     def counts_of(self, pieces: list[str]) -> np.ndarray:
         """The number of token ids of each piece."""
-        return self.lengths[self.find(pieces)]
+        slots = self.find(pieces)
+        return self.lengths[slots]

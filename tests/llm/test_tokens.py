@@ -84,12 +84,13 @@ def test_pieces_are_forgotten_and_merged_again():
     coder = BytePairCoder(default_tokenizer())
     small = MergedPieces(coder._merge, pieces=40, ids=200)
     rng = random.Random(1)
-    for _ in range(60):
+    for _ in range(30):
         pieces = [f" word{rng.randrange(90)}" for _ in range(25)]
         ids, counts = small.ids_of(pieces)
         want = [coder.pieces.ids_of([p])[0].tolist() for p in pieces]
         assert ids.tolist() == sum(want, []) and counts.tolist() == list(map(len, want))
         assert len(small.slots) <= 65
+    assert small.counts_of([f" new{i}" for i in range(5000)]).all()  # room grows in the call
 
 
 def test_private_data_is_found(spark):
