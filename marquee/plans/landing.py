@@ -73,7 +73,7 @@ def staged_row_counts(warehouse: StagingWarehouse) -> DataFrame:
 LANDED_FILE_MANIFEST_SQL = with_landed("SELECT file_path, table_name, count(*) AS lines FROM routed GROUP BY 1, 2")
 
 
-def _parse_sql(table: str) -> str:
+def parse_select(table: str) -> str:
     cols = []
     for i, f in enumerate(STAGING[table].fields, start=1):
         if isinstance(f.dataType, T.StringType):
@@ -83,14 +83,14 @@ def _parse_sql(table: str) -> str:
         else:
             expr = field_int(i, "TINYINT" if isinstance(f.dataType, T.ByteType) else "INTEGER")
         cols.append(f"{expr} AS \"{f.name}\"")
-    return with_landed(f"SELECT file_path, line_no, {', '.join(cols)} FROM data_lines WHERE table_name = '{table}'")
+    return f"SELECT file_path, line_no, {', '.join(cols)} FROM data_lines WHERE table_name = '{table}'"
 
 
-PARSE_TITLE_BASICS_LINES_SQL = _parse_sql("title_basics")
-PARSE_TITLE_RATINGS_LINES_SQL = _parse_sql("title_ratings")
-PARSE_TITLE_AKAS_LINES_SQL = _parse_sql("title_akas")
-PARSE_NAME_BASICS_LINES_SQL = _parse_sql("name_basics")
-PARSE_TITLE_PRINCIPALS_LINES_SQL = _parse_sql("title_principals")
+PARSE_TITLE_BASICS_LINES_SQL = with_landed(parse_select("title_basics"))
+PARSE_TITLE_RATINGS_LINES_SQL = with_landed(parse_select("title_ratings"))
+PARSE_TITLE_AKAS_LINES_SQL = with_landed(parse_select("title_akas"))
+PARSE_NAME_BASICS_LINES_SQL = with_landed(parse_select("name_basics"))
+PARSE_TITLE_PRINCIPALS_LINES_SQL = with_landed(parse_select("title_principals"))
 
 INGESTED_ROWS_SQL = with_landed("""
 SELECT t.table_name, count(d.table_name) AS rows
@@ -100,7 +100,7 @@ LEFT JOIN data_lines d ON d.table_name = t.table_name
 GROUP BY t.table_name""")
 
 
-def _bad_line_sql() -> str:
+def bad_line_select() -> str:
     expected = " ".join(f"WHEN '{t}' THEN {len(s.fields)}" for t, s in STAGING.items())
     checks = []
     for t, s in STAGING.items():
@@ -110,11 +110,11 @@ def _bad_line_sql() -> str:
             parsed = (field_double(i) if isinstance(f.dataType, T.DoubleType)
                       else field_int(i, "TINYINT" if isinstance(f.dataType, T.ByteType) else "INTEGER"))
             checks.append(f"(table_name = '{t}' AND f[{i}] <> {MARKER} AND f[{i}] <> '' AND {parsed} IS NULL)")
-    return with_landed(f"""
+    return f"""
 SELECT file_path, line_no, table_name,
        CASE WHEN len(f) <> (CASE table_name {expected} END) THEN 'field_count' ELSE 'bad_number' END AS reason
 FROM data_lines
-WHERE len(f) <> (CASE table_name {expected} END) OR {' OR '.join(checks)}""")
+WHERE len(f) <> (CASE table_name {expected} END) OR {' OR '.join(checks)}"""
 
 
-QUARANTINE_BAD_LINES_SQL = _bad_line_sql()
+QUARANTINE_BAD_LINES_SQL = with_landed(bad_line_select())

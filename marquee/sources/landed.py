@@ -76,8 +76,8 @@ def parse_landed(lines: DataFrame, table: str) -> DataFrame:
     return parse_fields(data_lines(lines, table), table)
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """Data lines whose field count, or a numeric field, does not fit their staging table."""
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of all tables with their ``reason`` for not fitting the table, NULL if they do."""
     df = data_lines(lines)
     expected = F.lit(None).cast("int")
     numeric_bad = F.lit(False)
@@ -92,8 +92,12 @@ def bad_lines(lines: DataFrame) -> DataFrame:
             numeric_bad = numeric_bad | (is_table & F.coalesce(unreadable, F.lit(False)))
     reason = (F.when(F.size("_fields") != expected, F.lit("field_count"))
               .when(numeric_bad, F.lit("bad_number")))
-    return (df.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("file_path", "line_no", "table_name", "reason"))
+    return df.withColumn("reason", reason).select("file_path", "line_no", "table_name", "reason", "_fields")
+
+
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """Data lines whose field count, or a numeric field, does not fit their staging table."""
+    return judged_lines(lines).where(F.col("reason").isNotNull()).drop("_fields")
 
 
 def list_landed_files(spark: SparkSession, root: str) -> DataFrame:

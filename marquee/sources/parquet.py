@@ -48,7 +48,7 @@ def read_published(spark: SparkSession, path: str, schema: T.StructType,
     return rows.withColumn(partition_by, F.coalesce(partition_by, F.lit("")))
 
 
-def _versions(spark: SparkSession, table: str) -> dict[int, bool]:
+def versions_of(spark: SparkSession, table: str) -> dict[int, bool]:
     """The versions of a table, and whether each was written to its end."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
     fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -64,13 +64,13 @@ def publish_version(df: DataFrame, table: str) -> None:
     Readers move to it once Spark has marked it as complete, so a write that stops leaves
     the version before it in place.  ``df`` may read the table itself.
     """
-    number = max(_versions(df.sparkSession, table), default=0) + 1
+    number = max(versions_of(df.sparkSession, table), default=0) + 1
     df.write.parquet(f"{table}/v{number:08d}")
 
 
 def read_version(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The newest complete version of ``table``."""
-    complete = [number for number, done in _versions(spark, table).items() if done]
+    complete = [number for number, done in versions_of(spark, table).items() if done]
     if not complete:
         raise FileNotFoundError(f"no complete version of {table}")
     return spark.read.schema(schema).parquet(f"{table}/v{max(complete):08d}")
