@@ -118,10 +118,13 @@ def credits_by_category_pivot(basics: DataFrame, principals: DataFrame) -> DataF
 def title_counts_rollup(basics: DataFrame) -> DataFrame:
     year = F.col("startYear")
     df = clean_basics(basics).withColumn("decade", (year - F.pmod(year, F.lit(10))).cast("int"))
-    rolled = df.rollup("titleType", "decade").agg(F.count_distinct("tconst").alias("titles"),
-                                                  F.grouping_id().alias("_g"))
-    level = (F.when(F.col("_g") == 0, "type_decade").when(F.col("_g") == 1, "type").otherwise("all"))
-    return rolled.select(level.alias("level"), "titleType", "decade", "titles")
+    titles = F.count_distinct("tconst").alias("titles")
+    rolled = df.rollup("titleType", "decade").agg(titles, F.grouping_id().alias("_g")).where("_g < 3")
+    level = F.when(F.col("_g") == 0, "type_decade").otherwise("type")
+    # The grand total is an aggregate of its own: it has a row even where there are no titles.
+    total = df.agg(titles).select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("titleType"),
+                                  F.lit(None).cast("int").alias("decade"), "titles")
+    return rolled.select(level.alias("level"), "titleType", "decade", "titles").unionByName(total)
 
 
 def duplicate_title_groups(basics: DataFrame) -> DataFrame:

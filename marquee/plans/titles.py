@@ -83,12 +83,16 @@ def clean_ratings(ratings: DataFrame, dedupe: bool = False) -> DataFrame:
 
 def clean_akas(akas: DataFrame) -> DataFrame:
     """Per title id, the sorted list of its remaining alternate-title types."""
-    df = cast_flags(akas, "isOriginalTitle")
-    df = distinct_rows(df)
-    df = sentinel_to_null(df)
+    return collect_by_key(typed_akas(distinct_rows(cast_flags(akas, "isOriginalTitle"))).select("titleId", "types"),
+                          "titleId", "types")
+
+
+def typed_akas(akas: DataFrame) -> DataFrame:
+    """Alternate titles that have a type, and not only that of the original, out of rows that
+    are distinct already."""
+    df = sentinel_to_null(akas)
     df = require_not_null(df, "types")
-    df = exclude_value(df, "types", "original")
-    return collect_by_key(df.select("titleId", "types"), "titleId", "types")
+    return exclude_value(df, "types", "original")
 
 
 _TITLE_COLUMNS = ["tconst", "titleType", "primaryTitle", "originalTitle", "startYear", "endYear"]

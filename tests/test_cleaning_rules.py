@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from marquee.plans.reports import title_counts_rollup
 from marquee.plans.titles import (
     clean_akas,
     clean_basics,
@@ -139,3 +140,8 @@ def test_results_do_not_depend_on_partitioning(staged):
     b = _frozen(join_basics_akas_ratings(clean_basics(basics.repartition(7)), clean_akas(akas.repartition(5)),
                                          clean_ratings(ratings.repartition(3))))
     assert a == b
+
+
+def test_rollup_of_no_titles_has_a_grand_total(spark):
+    rolled = title_counts_rollup(spark.createDataFrame([], TITLE_BASICS)).collect()
+    assert [tuple(row) for row in rolled] == [("all", None, None, 0)]

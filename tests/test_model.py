@@ -40,6 +40,7 @@ def test_learns_a_rating_that_depends_on_features(spark):
                               spark.createDataFrame(principals, TITLE_PRINCIPALS)).cache()
     labels = rating_labels(spark.createDataFrame(ratings, TITLE_RATINGS))
     _, errors = _held_out_errors(features, labels)
+    features.unpersist()
     assert errors["model"] < 0.5 * errors["baseline"]
 
 
@@ -52,3 +53,4 @@ def test_no_worse_than_the_mean_on_catalogue_tables(spark, sf001):
     unrated = score_unrated(model, features, labels)
     assert unrated.count() == features.join(labels, "tconst", "left_anti").count()
     assert unrated.where(F.col("predicted_rating").isNull()).count() == 0
+    features.unpersist()

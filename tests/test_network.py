@@ -105,6 +105,7 @@ def test_long_chain_is_one_component_and_fully_reached(spark, monkeypatch):
 @pytest.mark.parametrize("most_broadcast", [100_000, 0])
 def test_edges_of_one_hot_person_are_spread_evenly(spark, monkeypatch, most_broadcast):
     """A host on each of 4,000 titles, every title with one guest of its own."""
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
     monkeypatch.setattr("marquee.operators.graph.MOST_BROADCAST_KEYS", most_broadcast)
     edges = spark.range(4000).selectExpr("concat('t', id) AS tconst", "explode(array('host', concat('n', id))) AS nconst")
     layouts = _Layouts(edges, "tconst", "nconst", edges_per_partition=250)
@@ -117,4 +118,4 @@ def test_edges_of_one_hot_person_are_spread_evenly(spark, monkeypatch, most_broa
         layouts.release()
     hops = hops_from(edges, "n7").groupBy("hops").count().collect()
     assert {tuple(r) for r in hops} == {(0, 1), (1, 1), (2, 3999)}
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
