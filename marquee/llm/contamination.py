@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from marquee.llm.stages import read_documents
+from marquee.llm.stages import carried, read_documents
 from marquee.llm.word_arrays import LOWER, blocks, every_window, words_of
 from marquee.sources.tables import table_path
 
@@ -205,11 +206,12 @@ def mark_benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: i
     repeated documents are judged alike.  Empty tables give no rows or no hits.
     """
     automata = _automata(benchmark, width)
-    schema = "doc_id long, n_words long, n_hit long, items array<string>"
+    schema = StructType([StructField("doc_id", LongType()), StructField("n_words", LongType()),
+                         StructField("n_hit", LongType()), StructField("items", ArrayType(StringType()))])
     docs = documents.select("doc_id", "text")
     if carry is not None:
-        docs = documents.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
-        schema += f", text string, carried {docs.schema['carried'].dataType.simpleString()}"
+        docs = documents.select("doc_id", "text", carried(carry))
+        schema = StructType([*schema, *docs.schema[1:]])
     marked = docs.mapInArrow(_mark(automata, carry is not None), schema)
     return marked.withColumn("contaminated", F.expr(f"n_hit > 0 AND {COVERAGE} * n_hit >= n_words"))
 

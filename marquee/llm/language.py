@@ -3,7 +3,8 @@
 Every language has a codeword of bits.  For each bit, a binary classifier over byte
 n-grams learns to tell the languages that have the bit set from the others.  A text takes
 the language whose codeword has the least loss against all classifiers' margins, so one
-classifier may err and the others still correct it.
+classifier may err and the others still correct it.  Margins are means over a text's n-grams,
+scaled on the labelled texts: they say how pure a text is, however long it is.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
 
-from marquee.llm.stages import read_documents
-from marquee.llm.word_arrays import LOWER, blocks
+from marquee.llm.stages import carried, read_documents
+from marquee.llm.word_arrays import BLOCK_BYTES, LOWER, Block, blocks
 
 UNKNOWN = "und"
 #: Labelled documents to learn from; of more, about so many are taken, spread evenly.
@@ -26,7 +28,15 @@ BUCKETS = 1 << 15
 #: Languages up to which every way of parting them has its bit.
 EXHAUSTIVE = 6
 #: Two best languages closer than these odds make a text ambiguous.
-AMBIGUOUS_ODDS = 1.5
+AMBIGUOUS_ODDS = 20.0
+#: Weight of a clean text's mean margin in the loss.
+SURE = 3.0
+#: Share of labelled texts that may fit their language worse than any that is taken for known.
+MISFITS = 0.001
+#: A text that fits this well is always taken for known.
+LARGEST_LEAST_FIT = 0.6
+#: Texts with fewer n-grams than this are too short to tell that they fit no language.
+LEAST_NGRAMS = 100
 
 #: Lower-case letters and bytes outside ASCII as they are; all else is a space.
 LETTERS = np.where((LOWER >= ord("a")) & (LOWER <= ord("z")) | (LOWER >= 0x80), LOWER, 0x20).astype(np.int64)
@@ -54,11 +64,12 @@ def _ngrams(data: np.ndarray) -> np.ndarray:
 class LanguageModel(NamedTuple):
     languages: list[str]
     codes: np.ndarray    # languages x bits
-    weights: np.ndarray  # buckets x bits: evidence of an n-gram for a set bit
+    weights: np.ndarray  # buckets x bits: evidence of an n-gram for a set bit, 1 or -1 in a clean text
+    least_fit: float = 0.0
 
     def losses(self, margins: np.ndarray) -> np.ndarray:
-        """Loss of each text's margins against each codeword."""
-        return np.logaddexp(0, -margins[:, None, :] * self.codes[None]).sum(axis=2)
+        """Loss of each text's mean margins against each codeword."""
+        return np.logaddexp(0, -SURE * margins[:, None, :] * self.codes[None]).sum(axis=2)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,55 +105,86 @@ def learn_languages(labelled: DataFrame, training_rows: int = TRAINING_ROWS) ->
     counts[np.searchsorted(languages, counted["lang"]) if languages else [], counted["bucket"]] += counted["n"]
     share = counts / counts.sum(axis=1, keepdims=True)
     codes = codewords(len(languages))
-    weights = np.stack([np.log(share[bit > 0].mean(axis=0) / share[bit < 0].mean(axis=0)) for bit in codes.T], axis=1) \
-        if codes.size else np.zeros((BUCKETS, 0))
-    return LanguageModel(languages, codes, weights.astype(np.float32))
+    if not codes.size:
+        return LanguageModel(languages, codes, np.zeros((BUCKETS, 0), np.float32))
+    weights = np.stack([np.log(share[bit > 0].mean(axis=0) / share[bit < 0].mean(axis=0)) for bit in codes.T], axis=1)
+    # Put each bit's mean margin of the languages with and without it, at the least, at 1 and -1.
+    typical = share @ weights
+    above = np.where(codes > 0, typical, np.inf).min(axis=0)
+    below = np.where(codes < 0, typical, -np.inf).max(axis=0)
+    weights = (weights - (above + below) / 2) / np.maximum((above - below) / 2, 1e-9)
+    model = LanguageModel(languages, codes, weights.astype(np.float32))
+    fits = identify_languages(rows, model).where(F.col("n_ngrams") >= LEAST_NGRAMS)
+    least = fits.agg(F.percentile_approx("fit", MISFITS, 10_000)).first()[0]
+    return model._replace(least_fit=min(least, LARGEST_LEAST_FIT) if least is not None else 0.0)
+
+
+def _margins(model: LanguageModel, block: Block) -> np.ndarray:
+    """Mean evidence of each text's n-grams for each bit; long texts are added up in slices."""
+    margins = np.zeros((block.last - block.first, model.codes.shape[1]))
+    if not margins.size or not len(block.data):
+        return margins
+    if len(margins) == 1:
+        for at in range(0, len(block.data), BLOCK_BYTES):
+            size = min(BLOCK_BYTES, len(block.data) - at)
+            counts = np.bincount(_ngrams(block.data[at:at + BLOCK_BYTES + 2])[:size], minlength=BUCKETS)
+            margins[0] += counts @ model.weights
+    else:
+        full = np.flatnonzero(np.diff(block.offsets))
+        evidence = model.weights.take(_ngrams(block.data), axis=0)
+        margins[full] = np.add.reduceat(evidence, block.offsets[full], axis=0, dtype=np.float64)
+    return margins / np.maximum(np.diff(block.offsets), 1)[:, None]
 
 
 def _predict(model: LanguageModel):
+    names = np.array([*model.languages, UNKNOWN], object)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
             letters = batch["has_letters"].to_numpy(zero_copy_only=False).astype(bool)
             for block in blocks(batch["text"]):
                 own = batch.slice(block.first, block.last - block.first)
                 known = letters[block.first:block.last] & bool(model.languages)
-                margins = np.zeros((len(known), model.codes.shape[1]))
-                full = np.flatnonzero(np.diff(block.offsets))
-                if len(full) and margins.size:
-                    evidence = model.weights.take(_ngrams(block.data), axis=0)
-                    margins[full] = np.add.reduceat(evidence, block.offsets[full], axis=0, dtype=np.float64)
-                best, score = np.full(len(known), len(model.languages)), np.zeros(len(known))
+                size = np.diff(block.offsets)
+                best, score, fit = np.full(len(known), len(model.languages)), np.zeros(len(known)), np.zeros(len(known))
                 unclear = np.zeros(len(known), bool)
                 if model.languages:
+                    margins = _margins(model, block)
                     losses = model.losses(margins)
                     odds = np.exp(losses.min(axis=1, keepdims=True) - losses)
-                    best = np.where(known, losses.argmin(axis=1), best)
+                    nearest = losses.argmin(axis=1)
+                    best = np.where(known, nearest, best)
                     score = np.where(known, 1 / odds.sum(axis=1), 0.0)
-                    second = np.sort(odds, axis=1)[:, -2] if odds.shape[1] > 1 else np.zeros(len(known))
-                    unclear = known & (second * AMBIGUOUS_ODDS > 1)
+                    fit[:] = 1.0  # a single language has nothing to differ from
+                    if margins.shape[1]:
+                        fit = np.clip(margins * model.codes[nearest], -1, 1).mean(axis=1)
+                        second = np.sort(odds, axis=1)[:, -2]
+                        strange = (fit < model.least_fit) & (size >= LEAST_NGRAMS)
+                        unclear = known & (second * AMBIGUOUS_ODDS > 1) | known & strange
                 yield pa.RecordBatch.from_arrays(
                     [own["doc_id"], pa.array(names[best], pa.string()), pa.array(score), pa.array(unclear),
-                     own["text"], own["carried"]],
-                    ["doc_id", "lang_pred", "score", "ambiguous", "text", "carried"])
+                     pa.array(fit), pa.array(size), own["text"], own["carried"]],
+                    ["doc_id", "lang_pred", "score", "ambiguous", "fit", "n_ngrams", "text", "carried"])
 
     return run
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, carry: list[str] | None = None) -> DataFrame:
-    """Per document ``doc_id``, ``lang_pred``, ``score`` from 0 to 1, and ``ambiguous``.
+    """Per document ``doc_id``, ``lang_pred``, ``score`` from 0 to 1, ``ambiguous``, and more.
 
     ``lang_pred`` is ``und`` with score 0 when the text is null or has no letters, or when
-    the model knows no language.  The whole text counts, and only the text.  With ``carry``,
-    the result also has ``text`` and a struct ``carried`` of the named columns.  Rows are
+    the model knows no language.  ``ambiguous`` marks texts between two languages, and longer
+    ones that fit none: ``fit`` is 1 for a clean text of the language and about 0 for one that
+    has nothing to do with it.  The whole text counts, and only the text.  With ``carry``, the
+    result also has ``text`` and a struct ``carried`` of the named columns.  Rows are
     independent, so repeated rows are judged alike.
     """
     docs = documents.select(
         "doc_id", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letters"), "text",
-        F.struct(F.lit(0).alias("_"), *(carry or [])).alias("carried"))
-    judged = docs.mapInArrow(_predict(model), (
-        "doc_id long, lang_pred string, score double, ambiguous boolean, text string, "
-        f"carried {docs.schema['carried'].dataType.simpleString()}"))
+        carried(carry or []))
+    told = (StructType().add("doc_id", LongType()).add("lang_pred", StringType()).add("score", DoubleType())
+            .add("ambiguous", BooleanType()).add("fit", DoubleType()).add("n_ngrams", LongType()))
+    judged = docs.mapInArrow(_predict(model), StructType([*told, *docs.schema[2:]]))
     return judged if carry is not None else judged.drop("text", "carried")
 
 

@@ -28,6 +28,16 @@ def lower_ascii(text):
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, ASCII_UPPER, ASCII_UPPER.lower()))
 
 
+def column(name: str):
+    """The column of exactly this name, whatever characters it has."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
+def carried(columns: list[str]):
+    """A struct ``carried`` of the named columns, to take along through a Python step."""
+    return F.struct(*map(column, columns) if columns else [F.lit(0).alias("none")]).alias("carried")
+
+
 @contextmanager
 def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Session settings that hold inside the block and are put back after it."""

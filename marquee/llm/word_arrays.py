@@ -123,17 +123,44 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def _slices(data: np.ndarray, separators: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Bounds of slices of about BLOCK_BYTES, each ending before a separator."""
+    at = 0
+    while at < len(data):
+        end = at + BLOCK_BYTES
+        while end < len(data) and not (found := separators[data[end:end + 4096]]).any():
+            end += 4096
+        end = min(len(data), end + int(found.argmax())) if end < len(data) else len(data)
+        yield at, end
+        at = end
+
+
 def words_of(block: Block, separators: np.ndarray = WHITE_SPACE, letters: np.ndarray = SAME) -> Words:
-    """The words between ``separators`` bytes, hashed after mapping bytes by ``letters``."""
-    inside = ~separators[block.data]
+    """The words between ``separators`` bytes, hashed after mapping bytes by ``letters``.
+
+    A long text, which makes a block of its own, is worked in slices.
+    """
+    if len(block.offsets) > 2:
+        return _words(block.data, block.offsets, separators, letters)
+    parts = [(at, _words(block.data[at:end], np.array([0, end - at]), separators, letters))
+             for at, end in _slices(block.data, separators)] or [(0, _words(block.data, block.offsets, separators, letters))]
+    if len(parts) == 1:
+        return parts[0][1]
+    hashes = np.concatenate([w.hashes for _, w in parts])
+    return Words(hashes, np.concatenate([w.starts + at for at, w in parts]),
+                 np.concatenate([w.ends + at for at, w in parts]), np.array([0, len(hashes)]))
+
+
+def _words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray, letters: np.ndarray) -> Words:
+    inside = ~separators[data]
     edges = np.zeros(len(inside) + 1, bool)
-    edges[block.offsets] = True
+    edges[offsets] = True
     before = np.concatenate([[False], inside[:-1]]) if len(inside) else inside
     starts = np.flatnonzero(inside & (~before | edges[:-1]))
     after = np.concatenate([inside[1:], [False]]) if len(inside) else inside
     ends = np.flatnonzero(inside & (~after | edges[1:])) + 1
-    hashes = window_hashes(BYTE_VALUES[letters[block.data]], starts, ends)
-    return Words(hashes, starts, ends, np.searchsorted(starts, block.offsets))
+    hashes = window_hashes(BYTE_VALUES[letters[data]], starts, ends)
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
 def whole_windows(bounds: np.ndarray, width: int, count: int) -> np.ndarray:

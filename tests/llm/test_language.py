@@ -4,7 +4,7 @@ import os
 
 import numpy as np
 
-from marquee.llm.language import UNKNOWN, codewords, identify_languages, language_job, learn_languages
+from marquee.llm.language import UNKNOWN, codewords, held_out, identify_languages, language_job, learn_languages
 from tests.llm.corpus import ODD_TEXTS, documents
 
 
@@ -15,6 +15,25 @@ def test_held_out_accuracy(spark, sf001):
     assert sum(r["lang"] == r["lang_pred"] for r in rows) >= 0.97 * len(rows)
 
 
+def test_mixed_and_unlearned_languages_are_flagged(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    model = learn_languages(docs.where(~held_out()))
+    clean = identify_languages(docs.where(held_out()), model)
+    assert clean.where("ambiguous").count() <= 0.01 * clean.count()
+    own = {lang: [r["text"][:400] for r in docs.where((docs.lang == lang) & (docs.n_chars > 600)).limit(10).collect()]
+           for lang in ("en", "fr", "de")}
+    mixed = [" ".join(pair) for a, b in (("en", "fr"), ("de", "en"), ("fr", "de")) for pair in zip(own[a], own[b])]
+    foreign = ["Η γλώσσα είναι το κύριο μέσο επικοινωνίας των ανθρώπων " * 3, "Ez egy magyar nyelvű szöveg, amely elég hosszú " * 3]
+    flagged = identify_languages(documents(spark, mixed + foreign), model).where("ambiguous").select("doc_id").collect()
+    assert len(flagged) >= 0.9 * len(mixed) + 2 and {len(mixed), len(mixed) + 1} <= {r["doc_id"] for r in flagged}
+
+
+def test_a_long_text_is_judged_like_its_parts(spark):
+    sample = documents(spark, ["the cat and the dog", "le chat et la souris"] * 5, ["en", "fr"] * 5)
+    rows = identify_languages(documents(spark, ["the cat and " * 400_000, "the cat and " * 40]), learn_languages(sample)).collect()
+    assert abs(rows[0]["fit"] - rows[1]["fit"]) < 0.01 and rows[0]["lang_pred"] == rows[1]["lang_pred"] == "en"
+
+
 def test_codewords_correct_an_error():
     for languages in (4, 6, 30):
         codes = codewords(languages)

@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 import pytest
 
 from marquee.llm.passages import level_lengths, remove_repeated_passages
+from marquee.llm.word_arrays import blocks, words_of
 from tests.llm.corpus import ODD_TEXTS, documents, passage_texts
 
 
@@ -42,3 +44,13 @@ def test_empty_table_and_clashing_columns(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
     clash = documents(spark, ["a b c"]).selectExpr("*", "1 AS keys", "2 AS key", "3 AS n_words")
     assert remove_repeated_passages(clash).first()["text"] == "a b c"
+
+
+def test_words_of_a_long_text_are_found_in_slices():
+    """Also where a slice would end inside a long word."""
+    text = ("one two  three\n" * 30_000 + "x" * 3_000_000 + " four " * 200_000).encode()
+    found = words_of(next(blocks(pa.array([text.decode()]))))
+    assert [text[a:b] for a, b in zip(found.starts, found.ends)] == text.split()
+    assert found.bounds.tolist() == [0, len(text.split())]
+    short = words_of(next(blocks(pa.array(["four one"]))))
+    assert short.hashes.tolist() == [found.hashes[-1], found.hashes[0]]
