@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from marquee.schemas import STAGING
-from marquee.sources.landed import LINE_COLUMNS, file_manifest, list_landed_files, parse_landed, scan_tsv
+from marquee.session import new_work_dir
+from marquee.sources.landed import LINE_COLUMNS, data_lines, file_manifest, list_landed_files, parse_fields, scan_tsv
 from marquee.sources.parquet import run_together
 
 LOADS = "_loads"
@@ -152,7 +153,8 @@ class StagingWarehouse:
     def load(self, lines: DataFrame, resume: bool = False, load_id: str | None = None) -> DataFrame:
         """Append every routed file (or, with ``resume``, every file not yet committed).
 
-        Returns the rows appended by this load per staging table.
+        The lines are read once for the list of files and once to split them by table; each
+        table then parses its own part.  Returns the rows appended per staging table.
         """
         self.create_tables()
         load_id = load_id or uuid.uuid4().hex
@@ -161,7 +163,11 @@ class StagingWarehouse:
             lines = lines.join(self.load_records().select("file_path"), "file_path", "left_anti")
         try:
             tables = [r["table_name"] for r in files.select("table_name").distinct().collect()]
-            self._append({t: parse_landed(lines, t) for t in tables}, files, load_id)
+            split = data_lines(lines).select(*LINE_COLUMNS, "table_name", "_fields")
+            path = new_work_dir(self.spark, "landed_lines")
+            split.write.partitionBy("table_name").parquet(path)
+            split = self.spark.read.schema(split.schema).parquet(path)
+            self._append({t: parse_fields(split.where(F.col("table_name") == t), t) for t in tables}, files, load_id)
         finally:
             files.unpersist()
         return self.row_counts([load_id])
