@@ -117,17 +117,17 @@ def list_landed_files(spark: SparkSession, root: str) -> DataFrame:
 def scan_tsv(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
     """Read landed tab-separated files of ``table`` directly, as a split, parallel scan.
 
-    Each file's first line is its header and is skipped; quoting is off so a ``"`` is text;
-    fields bind by position to an all-text schema and are then typed with the same rules
-    as :func:`parse_landed`.  The reader cannot tell an empty field from a missing one, and
-    both give empty text (or NULL for a number), as the positional rules do.
+    Lines follow the rules of :func:`parse_landed`: a file's first line is its header, empty
+    lines carry no row, and a line of tabs alone is a row of empty fields.  The first line is
+    the first that the scan numbers in the part at the file's start; a scan of the same files
+    numbers its lines alike each time, so the numbers of the headers, one for each file, tell
+    which lines to leave out.
     """
-    schema = STAGING[table]
-    as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = (spark.read.schema(as_text).option("sep", "\t").option("lineSep", "\n").option("header", "true")
-           .option("quote", "").option("escape", "").option("mode", "PERMISSIVE").csv(paths))
-    typed = []
-    for f in schema.fields:
-        text = F.coalesce(F.col(f.name), F.lit(""))
-        typed.append(_field_value(text, f.dataType).cast(f.dataType).alias(f.name))
-    return raw.select(F.col("_metadata.file_path").alias("file_path"), *typed)
+    paths = [paths] if isinstance(paths, str) else paths
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_line"), F.lit(None).cast("long").alias("line_no"),
+        F.split("value", "\t", -1).alias("_fields"))
+    headers = lines.groupBy("file_path").agg(F.min(F.when(F.col("_start") == 0, F.col("_line"))).alias("_line"))
+    rows = lines.join(headers.select("_line"), "_line", "left_anti").where(F.col("_fields") != F.array(F.lit("")))
+    return parse_fields(rows, table)

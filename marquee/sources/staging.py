@@ -141,13 +141,9 @@ class StagingWarehouse:
         for row in listed:
             by_table.setdefault(row["table_name"], []).append(row["path"])
 
-        def rows(table: str, paths: list[str]) -> DataFrame:
-            scanned = scan_tsv(self.spark, paths, table).withColumn("line_no", F.lit(None).cast("long"))
-            return scanned.select(*LINE_COLUMNS, *STAGING[table].fieldNames())
-
         manifest = self.spark.createDataFrame([(r["source"], r["table_name"]) for r in listed],
                                               "file_path string, table_name string")
-        self._append({t: rows(t, paths) for t, paths in by_table.items()}, manifest, load_id)
+        self._append({t: scan_tsv(self.spark, paths, t) for t, paths in by_table.items()}, manifest, load_id)
         return self.row_counts([load_id])
 
     def load(self, lines: DataFrame, resume: bool = False, load_id: str | None = None) -> DataFrame:

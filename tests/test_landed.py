@@ -4,6 +4,7 @@ the direct split scan of real tab-separated files."""
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -87,6 +88,31 @@ def test_scan_tsv_reads_split_files_and_skips_each_header(spark, scratch_dir):
     assert all(r["file_path"].endswith(".tsv") for r in rows.values())
 
 
+def test_scan_tsv_treats_blank_lines_as_the_line_parser_does(spark, scratch_dir):
+    """Many small splits and files: first lines are headers whatever they hold, tab-only lines are rows."""
+    header = "tconst\taverageRating\tnumVotes"
+    files = {
+        "a.tsv": [header, "tt1\t7.5\t3", "\t\t", "", " ", header] + [f"tt{i}\t5.0\t{i}" for i in range(400)],
+        "b.tsv": ["", "tt2\t1.0\t1", "\t"],
+        "c.tsv": ["\t\t", "tt3\t1.0\t1"],
+        "d.tsv": [header],
+    }
+    folder = os.path.join(scratch_dir, "title.ratings.tsv")
+    os.makedirs(folder)
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+    table = [(f"title.ratings.tsv/{name}", i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)]
+    want = parse_landed(spark.createDataFrame(table, TSV_LINES), "title_ratings").drop("file_path", "line_no")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        got = scan_tsv(spark, folder, "title_ratings").drop("file_path", "line_no")
+        assert Counter(got.collect()) == Counter(want.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_parse_matches_scan_on_landed_sample(spark, sf0001):
     from marquee.sources.tables import read_table
 
