@@ -1,9 +1,13 @@
 """Find and cut benchmark passages in training documents.
 
-The benchmark items, as sequences of normalised words, make a generalised suffix automaton.
-Document words run through it, and at each word it knows the longest stretch ending there
-that some item holds.  Only stretches whose every pair of neighbouring words occurs in the
-benchmark are run; all others cannot match two words.
+The benchmark items, as sequences of normalised words, make generalised suffix automata, each
+of one part of the benchmark.  Document words run through them, and at each word an automaton
+knows the longest stretch ending there that some item holds.
+
+Few document words need that.  A filter of fixed size knows every pair of neighbouring words of
+the benchmark, and only stretches made of such pairs can match.  They are sent to the parts
+that share a passage's anchor, its pair of words with the least hash.  Automata are built in
+the tasks that use them, so neither the benchmark nor the documents pass through the driver.
 """
 
 from __future__ import annotations
@@ -14,17 +18,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from marquee.llm.stages import carried, read_documents
-from marquee.llm.word_arrays import LOWER, blocks, every_window, words_of
+from marquee.llm.stages import carried, discard, read_documents, stored
+from marquee.llm.word_arrays import LOWER, blocks, every_window, sliding_min, words_of
 from marquee.sources.tables import table_path
 
 WIDTH = 13
 #: A document is contaminated when at least one word in so many is in a benchmark passage.
 COVERAGE = 20
-#: Benchmark text that goes into one automaton; a larger benchmark is taken in several passes.
+#: Benchmark text that goes into one automaton.
 AUTOMATON_BYTES = 1 << 20
+#: Stretches of documents that one task runs through an automaton.
+STRETCHES = 50_000
+#: The filter of known word pairs has 2 ** so many bits (8 MB), however large the benchmark is.
+#: A fuller filter lets more stretches through, which the automata then find to be clean.
+FILTER_BITS = 26
 
 #: Words are runs of ASCII letters and digits and of bytes outside ASCII.
 NO_WORD = np.ones(256, bool)
@@ -52,10 +62,6 @@ class ItemAutomaton:
                     self.items.setdefault(self._at_width(state), set()).add(item)
                 elif len(words) < width and end == len(words):
                     self.short.setdefault(state, {}).setdefault(size, set()).add(item)
-        self.pairs = np.unique(np.concatenate([np.zeros(0, np.uint64)] + [
-            every_window(np.array(words, np.int64).view(np.uint64), 2) for words in items.values()]))
-        self.single = {words[0]: {i for i, own in items.items() if own == words} for words in items.values()
-                       if len(words) == 1}
 
     def _extend(self, last: int, word: int) -> int:
         follow, link, length = self.next, self.link, self.length
@@ -115,59 +121,151 @@ class ItemAutomaton:
                 state = self.link[state]
 
 
-def _automata(benchmark: DataFrame, width: int) -> list[ItemAutomaton]:
-    """One automaton for each AUTOMATON_BYTES of benchmark text."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text IS NOT NULL")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = max(1, -(-total // AUTOMATON_BYTES))
-    automata = []
-    for one in range(passes):
-        part = items if passes == 1 else items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == one)
-        rows = part.distinct().collect()
-        own: dict[str, np.ndarray] = {}
-        for block in blocks(pa.array([r["text"] for r in rows], pa.string())):
-            words = words_of(block, NO_WORD, LOWER)
-            for i, row in enumerate(rows[block.first:block.last]):
-                # An id may come with several texts; each counts as an item of that id.
-                own[f"{block.first + i}\0{row['item'] if row['item'] is not None else ''}"] = \
-                    words.hashes[words.bounds[i]:words.bounds[i + 1]].view(np.int64)
-        automata.append(ItemAutomaton(own, width))
-    return automata
-
-
-def _promising(hashes: np.ndarray, bounds: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """(start, end) of the stretches in which every two neighbouring words are a known pair."""
-    known = np.isin(every_window(hashes, 2), pairs)
-    known[bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(hashes))] - 1] = False
-    steps = np.diff(np.concatenate([[0], known.astype(np.int8), [0]]))
-    return np.stack([np.flatnonzero(steps == 1), np.flatnonzero(steps == -1) + 1], axis=1)
-
-
-def _mark(automata: list[ItemAutomaton], with_text: bool):
+def _anchors(words: np.ndarray, size: int) -> np.ndarray:
+    """The least pair hash of each ``size`` consecutive words (of single words, their hash)."""
+    return np.unique(every_window(words, 1) if size == 1 else sliding_min(every_window(words, 2), size - 1))
+
+
+def _read_items(width: int):
+    """Words of each item, the length of its passages, and the hashes that find them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                words = words_of(block, NO_WORD, LOWER)
+                rows = []
+                for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
+                    own, size = words.hashes[a:b], min(b - a, width)
+                    if size:
+                        rows.append({"item": batch["item"][block.first + i].as_py(), "part": batch["part"][block.first + i].as_py(),
+                                     "words": own.view(np.int64), "size": size,
+                                     "known": every_window(own, min(size, 2)).view(np.int64),
+                                     "anchors": _anchors(own, size).view(np.int64)})
+                yield pa.RecordBatch.from_pylist(rows, ITEMS)
+
+    return run
+
+
+ITEMS = pa.schema([("item", pa.string()), ("part", pa.int64()), ("words", pa.list_(pa.int64())), ("size", pa.int64()),
+                   ("known", pa.list_(pa.int64())), ("anchors", pa.list_(pa.int64()))])
+STRETCH = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("first", pa.int64()),
+                     ("words", pa.list_(pa.int64())), ("anchors", pa.list_(pa.int64()))])
+FOUND = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()),
+                   ("spans", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))), ("items", pa.list_(pa.string()))])
+
+
+def _filter(items: DataFrame) -> np.ndarray:
+    """Bits of the known word pairs, by the leading bits of their hashes."""
+    place = F.shiftrightunsigned("hash", 64 - FILTER_BITS) + 1
+    pages = items.select(F.explode("known").alias("hash")).select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")).collect()
+    known = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for page in pages:
+        at = (page["page"] - 1) * len(page["bits"])
+        known[at:at + len(page["bits"])] = np.frombuffer(page["bits"], np.uint8)
+    return known
+
+
+def _stretches(known: np.ndarray, sizes: list[int]):
+    """The stretches of each text that may hold a passage of one of ``sizes``."""
+    def is_known(hashes: np.ndarray) -> np.ndarray:
+        place = hashes >> np.uint64(64 - FILTER_BITS)
+        return (known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+    def candidates(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+        if 1 in sizes:
+            yield from ((i, i + 1) for i in np.flatnonzero(is_known(every_window(hashes, 1))).tolist())
+        if max(sizes, default=1) > 1:
+            pairs = is_known(every_window(hashes, 2))
+            pairs[bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(hashes))] - 1] = False
+            steps = np.diff(np.concatenate([[0], pairs.astype(np.int8), [0]]))
+            first, last = np.flatnonzero(steps == 1), np.flatnonzero(steps == -1) + 1
+            enough = last - first >= min(size for size in sizes if size > 1)
+            yield from zip(first[enough].tolist(), last[enough].tolist())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                words = words_of(block, NO_WORD, LOWER)
+                rows = []
+                for a, b in candidates(words.hashes, words.bounds):
+                    text = int(np.searchsorted(words.bounds, a, side="right")) - 1
+                    own = words.hashes[a:b]
+                    anchors = np.concatenate([_anchors(own, size) for size in sizes if size <= b - a])
+                    rows.append({"doc_id": batch["doc_id"][block.first + text].as_py(),
+                                 "text_hash": batch["text_hash"][block.first + text].as_py(),
+                                 "first": a - int(words.bounds[text]), "words": own.view(np.int64), "anchors": anchors.view(np.int64)})
+                yield pa.RecordBatch.from_pylist(rows, STRETCH)
+
+    return run
+
+
+def _search(width: int):
+    """Runs stretches of documents through the automaton of one part of the benchmark."""
+    def run(stretches: pa.Table, items: pa.Table) -> pa.Table:
+        # An id may come with several texts; each counts as an item of that id.
+        automaton = ItemAutomaton({f"{i}\0{row['item']}": np.array(row["words"], np.int64)
+                                   for i, row in enumerate(items.select(["item", "words"]).to_pylist())}, width)
+        rows = []
+        for row in stretches.to_pylist():
+            spans: list[dict[str, int]] = []
+            names: set[str] = set()
+            for a, b, found in automaton.passages(row["words"]):
+                a, b = a + row["first"], b + row["first"]
+                if spans and spans[-1]["first"] <= a <= spans[-1]["last"]:
+                    spans[-1]["last"] = max(b, spans[-1]["last"])
+                else:
+                    spans.append({"first": a, "last": b})
+                names |= found
+            if spans:
+                rows.append({"doc_id": row["doc_id"], "text_hash": row["text_hash"], "spans": spans,
+                             "items": sorted({name.partition("\0")[2] for name in names} - {""})})
+        return pa.Table.from_pylist(rows, FOUND)
+
+    return run
+
+
+def _found_passages(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
+    """For each text with benchmark passages, their places among its words, and their items."""
+    told = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where(
+        "text IS NOT NULL").distinct()
+    total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    part = F.pmod(F.xxhash64("text"), F.lit(max(1, -(-total // AUTOMATON_BYTES))))
+    items = stored(told.withColumn("part", part).mapInArrow(_read_items(width), from_arrow_schema(ITEMS)), "benchmark_items")
+    sizes = sorted(items.agg(F.collect_set("size")).first()[0])
+    stretches = docs.select("doc_id", "text", "text_hash").mapInArrow(_stretches(_filter(items), sizes), from_arrow_schema(STRETCH))
+    parts = items.select(F.explode("anchors").alias("anchor"), "part").distinct()
+    place = ["part", "doc_id", "text_hash", "first"]
+    # Of two stretches that start at one word, the longer holds the other.
+    sent = stored(stretches.withColumn("anchor", F.explode("anchors")).join(parts, "anchor")
+                  .groupBy(*place).agg(F.max_by("words", F.size("words")).alias("words")), "benchmark_stretches")
+    # A part that many stretches go to is searched by several tasks, each with its own automaton.
+    tasks = sent.groupBy(F.col("part").alias("of_part")).agg(F.ceil(F.count("*") / STRETCHES).alias("tasks"))
+    left = sent.join(tasks, F.col("part") == F.col("of_part")).select(
+        *sent.columns, F.expr("pmod(xxhash64(doc_id, text_hash, first), tasks)").alias("task"))
+    right = items.join(tasks, F.col("part") == F.col("of_part")).select(
+        "part", "item", "words", F.explode(F.expr("sequence(0L, tasks - 1)")).alias("task"))
+    found = left.groupBy("part", "task").cogroup(right.groupBy("part", "task")).applyInArrow(_search(width), from_arrow_schema(FOUND))
+    merged = stored(found.groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).agg(
+        F.flatten(F.collect_list("spans")).alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")), "benchmark_passages")
+    discard(items, sent)
+    return merged
+
+
+def _judge(with_text: bool):
+    """Counts the words of each text and those in its ``spans``, and cuts these out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
                 words = words_of(block, NO_WORD, LOWER)
-                hashes, count = words.hashes.view(np.int64), len(words.hashes)
-                steps = np.zeros(count + 1, np.int64)
-                items: list[set[str]] = [set() for _ in range(block.last - block.first)]
-                for automaton in automata:
-                    found = [(first + a, first + b, names)
-                             for first, last in _promising(words.hashes, words.bounds, automaton.pairs).tolist()
-                             for a, b, names in automaton.passages(hashes[first:last].tolist())]
-                    for word, names in automaton.single.items():
-                        found += [(int(i), int(i) + 1, names) for i in np.flatnonzero(hashes == word)]
-                    for start, end, names in found:
-                        steps[start] += 1
-                        steps[end] -= 1
-                        items[np.searchsorted(words.bounds, start, side="right") - 1] |= names
-                hit = np.cumsum(steps)[:count] > 0
-                sums = np.concatenate([[0], np.cumsum(hit)])
                 own = batch.slice(block.first, block.last - block.first)
-                names = [sorted({n.partition("\0")[2] for n in found} - {""}) for found in items]
+                hit = np.zeros(len(words.hashes), bool)
+                for i in np.flatnonzero(own["spans"].is_valid().to_numpy(zero_copy_only=False)):
+                    for span in own["spans"][int(i)].as_py():
+                        hit[words.bounds[i] + span["first"]:words.bounds[i] + span["last"]] = True
+                sums = np.concatenate([[0], np.cumsum(hit)])
                 columns = [own["doc_id"], pa.array(np.diff(words.bounds), pa.int64()),
-                           pa.array(sums[words.bounds[1:]] - sums[words.bounds[:-1]], pa.int64()),
-                           pa.array(names, pa.list_(pa.string()))]
+                           pa.array(sums[words.bounds[1:]] - sums[words.bounds[:-1]], pa.int64()), own["items"]]
                 if with_text:
                     columns += [_without(own["text"], block, words, hit), own["carried"]]
                 yield pa.RecordBatch.from_arrays(
@@ -205,14 +303,16 @@ def mark_benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: i
     once, and an item without id hits words but is not named.  Rows are independent:
     repeated documents are judged alike.  Empty tables give no rows or no hits.
     """
-    automata = _automata(benchmark, width)
     schema = StructType([StructField("doc_id", LongType()), StructField("n_words", LongType()),
                          StructField("n_hit", LongType()), StructField("items", ArrayType(StringType()))])
-    docs = documents.select("doc_id", "text")
+    docs = documents.select(F.col("doc_id").cast("long"), "text", *([] if carry is None else [carried(carry)]))
     if carry is not None:
-        docs = documents.select("doc_id", "text", carried(carry))
         schema = StructType([*schema, *docs.schema[1:]])
-    marked = docs.mapInArrow(_mark(automata, carry is not None), schema)
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
+    found = _found_passages(docs, benchmark, width)
+    judged = docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")), "left")
+    marked = judged.drop("found_id", "found_hash", "text_hash").withColumn(
+        "items", F.coalesce("items", F.array().cast("array<string>"))).mapInArrow(_judge(carry is not None), schema)
     return marked.withColumn("contaminated", F.expr(f"n_hit > 0 AND {COVERAGE} * n_hit >= n_words"))
 
 

@@ -34,6 +34,18 @@ def test_matches_brute_force(spark):
         i: expected(t, items, 6) for i, t in enumerate(texts)}
 
 
+def test_parts_and_tasks_change_nothing(spark, monkeypatch):
+    """Twelve small automata and few stretches for each task; repeated ids with other texts, a missing id."""
+    texts = passage_texts(7, documents=60, words=6) + ["w1"]
+    items = spark.createDataFrame([(i, t) for i, t in enumerate(texts[:12])] + [(99, "w2"), (98, "w3 w4")], "item_id long, text string")
+    docs = spark.createDataFrame([(None if i == 20 else i // 2, t) for i, t in enumerate(texts + texts[:9])], "doc_id long, text string")
+    one = sorted(map(str, mark_benchmark_passages(docs, items, 5).collect()))
+    monkeypatch.setattr("marquee.llm.contamination.AUTOMATON_BYTES", 100)
+    monkeypatch.setattr("marquee.llm.contamination.STRETCHES", 7)
+    assert sorted(map(str, mark_benchmark_passages(docs, items, 5).collect())) == one
+    assert len(one) == len(texts) + 9
+
+
 def test_cut_text_and_carried_columns(spark):
     docs = documents(spark, ["keep, One two THREE. four keep", None])
     items = spark.createDataFrame([(1, "one two three four")], "item_id long, text string")
