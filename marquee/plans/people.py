@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import normalise_text, split_list
-from marquee.operators.cleaning import distinct_rows, sentinel_to_null
+from marquee.operators.cleaning import distinct_rows, gather_by_key, sentinel_to_null
 from marquee.plans.titles import clean_basics, clean_ratings
 from marquee.plans.sql_text import with_cleaned
 from marquee.session import new_work_dir
@@ -31,8 +31,13 @@ def clean_names(names: DataFrame) -> DataFrame:
 
 
 def clean_principals(principals: DataFrame) -> DataFrame:
-    """Null markers to NULL and exact repeats collapsed; unknown titles and people kept."""
-    return distinct_rows(sentinel_to_null(principals))
+    """Null markers to NULL and exact repeats collapsed; unknown titles and people kept.
+
+    Few credits are repeats, so they are brought together by title before any task looks for
+    them: none holds the distinct rows of a whole file split, and what is worked out for each
+    title next needs no other shuffle.
+    """
+    return distinct_rows(gather_by_key(sentinel_to_null(principals), "tconst"))
 
 
 def title_credits(principals: DataFrame, basics: DataFrame, names: DataFrame) -> DataFrame:
@@ -77,7 +82,8 @@ def known_for_without_credit(names: DataFrame, basics: DataFrame, principals: Da
 def crew_size_per_title(principals: DataFrame) -> DataFrame:
     """Distinct people, cast and crew per credited title (a person may count as both)."""
     cat = F.col("category")
-    per_person = (clean_principals(principals).groupBy("tconst", "nconst")
+    credits = clean_principals(principals.select("tconst", "nconst", "category"))  # jobs and characters tell no people apart
+    per_person = (credits.groupBy("tconst", "nconst")
                   .agg(F.max(F.coalesce(cat.isin(*CAST_CATEGORIES), F.lit(False)).cast("int")).alias("_cast"),
                        F.max((cat.isNotNull() & ~cat.isin(*CAST_CATEGORIES)).cast("int")).alias("_crew")))
     return per_person.groupBy("tconst").agg(F.count(F.lit(1)).alias("people"),
