@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import NULL_MARKER
+from marquee.operators.cleaning import gather_by_key
 from marquee.operators.versions import best_per_key
 from marquee.plans.people import CAST_CATEGORIES, clean_principals
 from marquee.plans.titles import clean_basics, clean_ratings
@@ -27,6 +28,7 @@ from marquee.sources.parquet import publish
 from marquee.sources.tables import read_table
 
 NUMERIC = ["startYear", "runtimeMinutes", "open_run", "adult", "people", "cast", "crew", "crew_experience"]
+ROWS_PER_TASK = 200_000
 
 
 def title_features(basics: DataFrame, principals: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def title_features(basics: DataFrame, principals: DataFrame) -> DataFrame:
                           carry=["isAdult"])
     genres = F.when(F.col("genres").isNull() | (F.col("genres") == NULL_MARKER), F.array().cast("array<string>")) \
         .otherwise(F.split("genres", ","))
-    credits = clean_principals(principals).select("tconst", "nconst", "category")
+    credits = clean_principals(principals.select("tconst", "nconst", "category"))
     cat = F.col("category")
     per_person_title = credits.groupBy("tconst", "nconst").agg(
         F.max(F.coalesce(cat.isin(*CAST_CATEGORIES), F.lit(False)).cast("int")).alias("_cast"),
@@ -80,9 +82,14 @@ def rating_pipeline(max_iter: int = 20, max_depth: int = 4, step_size: float = 0
 
 
 def fit_rating_model(features: DataFrame, labels: DataFrame, **params) -> PipelineModel:
-    """Fit on the rated titles, with every genre as a feature."""
+    """Fit on the rated titles, with every genre as a feature.
+
+    Every level of a tree goes over all rows, so they are dealt into parts that stay small: a task
+    holds some hundred bytes of each of its rows.
+    """
     genres = features.select(F.explode("genre_list")).distinct().count()
-    return rating_pipeline(**{"genre_count": max(1, genres), **params}).fit(features.join(labels, "tconst", "inner"))
+    rated = gather_by_key(features.join(labels, "tconst", "inner"), "tconst", ROWS_PER_TASK)
+    return rating_pipeline(**{"genre_count": max(1, genres), **params}).fit(rated)
 
 
 def score_unrated(model: PipelineModel, features: DataFrame, labels: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from marquee.plans import model as rating_model
 from marquee.plans.model import fit_rating_model, rating_labels, score_unrated, title_features
 from marquee.schemas import TITLE_BASICS, TITLE_PRINCIPALS, TITLE_RATINGS
 from marquee.sources.tables import read_table
@@ -54,3 +55,14 @@ def test_no_worse_than_the_mean_on_catalogue_tables(spark, sf001):
     assert unrated.count() == features.join(labels, "tconst", "left_anti").count()
     assert unrated.where(F.col("predicted_rating").isNull()).count() == 0
     features.unpersist()
+
+
+def test_fit_deals_its_rows_into_small_parts(spark, monkeypatch):
+    class Learner:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions(), rows.count()
+
+    monkeypatch.setattr(rating_model, "rating_pipeline", lambda **params: Learner())
+    monkeypatch.setattr(rating_model, "ROWS_PER_TASK", 10)
+    features = spark.range(400).select(F.col("id").cast("string").alias("tconst"), F.array(F.lit("Drama")).alias("genre_list"))
+    assert fit_rating_model(features, features.select("tconst", F.lit(5.0).alias("label"))) == (40, 400)
