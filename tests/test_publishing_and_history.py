@@ -7,6 +7,8 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from marquee.plans.catalog import refresh_catalog
@@ -45,6 +47,18 @@ def test_single_file_per_folder(spark, sf0001, scratch_dir):
     assert sum(v[1] for v in report.values()) == clean_basics(read_table(spark, sf0001, "title_basics")).count()
 
 
+@pytest.mark.parametrize("single_file", [True, False])
+def test_rows_are_not_sorted_for_a_partitioned_write(spark, scratch_dir, single_file):
+    """Spark leaves the sort out when a task may hold a file open for each folder."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    held = F.udf(lambda _: TaskContext.get().getLocalProperty(setting))
+    publish(spark.range(40).select((F.col("id") % 4).alias("part"), held("id").alias("held")), scratch_dir, "part",
+            single_file=single_file)
+    assert {r["held"] for r in spark.read.parquet(scratch_dir).collect()} == {"24"}
+    assert spark.conf.get(setting) == before
+
+
 def test_partition_read_prunes_to_one_folder(spark, sf0001, scratch_dir):
     path = os.path.join(scratch_dir, "basics_ratings")
     joined = join_basics_ratings(clean_basics(read_table(spark, sf0001, "title_basics")),
