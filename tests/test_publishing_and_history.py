@@ -59,6 +59,19 @@ def test_rows_are_not_sorted_for_a_partitioned_write(spark, scratch_dir, single_
     assert spark.conf.get(setting) == before
 
 
+def test_a_partitioned_write_moves_no_rows(spark, scratch_dir):
+    rows = spark.range(0, 4000, 1, 3).select("id", (F.col("id") % 4).alias("part"))
+    spark.sparkContext.setJobGroup("partitioned write", "")
+    try:
+        publish(rows, scratch_dir, "part")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("partitioned write")]
+    assert sum(len(job.stageIds) for job in jobs) == 1
+    assert spark.read.parquet(scratch_dir).count() == 4000
+
+
 def test_partition_read_prunes_to_one_folder(spark, sf0001, scratch_dir):
     path = os.path.join(scratch_dir, "basics_ratings")
     joined = join_basics_ratings(clean_basics(read_table(spark, sf0001, "title_basics")),
