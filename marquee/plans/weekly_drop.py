@@ -126,9 +126,12 @@ def refresh_from_weekly_drop_job(spark: SparkSession, tables_dir: str) -> DataFr
 def catalog_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write, and return, the flagship records that the landed files add, change or remove."""
     store, staged = _dropped(spark, tables_dir, "catalog_changes")
-    old = join_basics_akas_ratings(clean_basics(staged["title_basics"]), clean_akas(staged["title_akas"]),
-                                   clean_ratings(staged["title_ratings"]))
-    changes = record_changes(old, read_dataset(store, "basics_akas_ratings"), landed_titles(store))
+    titles = landed_titles(store)
+    # Only touched titles are cleaned and joined; their rows move by title once.
+    basics, ratings, akas = (staged[table].join(titles.withColumnRenamed("tconst", key), key, "left_semi")
+                             for table, key in FLAGSHIP_TABLES.items())
+    old = join_basics_akas_ratings(clean_basics(basics), clean_akas(akas), clean_ratings(ratings))
+    changes = record_changes(old, read_dataset(store, "basics_akas_ratings"), titles)
     path = f"{new_work_dir(spark, 'catalog_changes')}/changes"
     publish(changes, path)
     return spark.read.schema(changes.schema).parquet(path)

@@ -68,3 +68,15 @@ def test_changes_turn_the_old_records_into_the_new(spark, sf001):
         assert (change["change"] == "removed") == (tconst not in by_title["new"]) == (not change["records"])
         pick = [Counter({r: n for r, n in rows.items() if r[0] == tconst}) for rows in (old, new)]
         assert pick[0] != pick[1]
+
+
+def test_only_touched_titles_are_cleaned_again(spark, sf0001, monkeypatch):
+    cleaned, clean = [], weekly_drop.clean_akas
+
+    def counted(akas):
+        cleaned.append(akas.select("titleId").distinct().count())
+        return clean(akas)
+
+    monkeypatch.setattr(weekly_drop, "clean_akas", counted)
+    weekly_drop.catalog_changes_job(spark, sf0001)
+    assert 0 < cleaned[0] < read_table(spark, sf0001, "title_akas").select("titleId").distinct().count()
