@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.merge_trees import MergedPieces, MergeTable, ranges
-from marquee.llm.stages import read_documents
+from marquee.llm.stages import parts_of, read_documents
 
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Two white-space characters in a row, whose split depends on what follows them.
@@ -28,7 +28,7 @@ WHITE_RUN = re.compile(r"\s\s")
 LONE_SPACE = re.compile(r"(?<=\S)[ \n](?=\S)")
 #: Texts are worked in slices of about so many characters, and so many texts or pieces at
 #: once, which bounds the memory of a task.
-SLICE_CHARS, TEXTS_AT_ONCE, PIECES_AT_ONCE = 1 << 20, 500, 400_000
+SLICE_CHARS, TEXTS_AT_ONCE, PIECES_AT_ONCE = 1 << 20, 250, 200_000
 
 
 def byte_letters() -> list[str]:
@@ -193,14 +193,12 @@ def default_tokenizer() -> str:
 def _encode_batches(tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = coder_of(tokenizer_json)
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                ids, counts = coder.encode([text or "" for text in part["text"].to_pylist()])
-                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
-                     coder.decode(ids, counts)], ["doc_id", "ids", "text"])
+        for part in parts_of(batches, TEXTS_AT_ONCE):
+            ids, counts = coder.encode([text or "" for text in part["text"].to_pylist()])
+            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
+                 coder.decode(ids, counts)], ["doc_id", "ids", "text"])
 
     return run
 

@@ -30,7 +30,7 @@ from marquee.llm.bpe import (
     default_tokenizer,
     slices,
 )
-from marquee.llm.stages import read_documents
+from marquee.llm.stages import parts_of, read_documents
 
 #: A pre-token's end depends on at most so many characters after it.
 LOOK_AHEAD = 3
@@ -147,7 +147,7 @@ class CountedText:
 
 def _find_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("replacement", pa.string())]))
-    for batch in batches:
+    for batch in parts_of(batches, TEXTS_AT_ONCE):
         edits = [[(*m.span(), REPLACEMENTS[m.lastindex - 1]) for m in PRIVATE_PATTERN.finditer(text)]
                  if text and PRIVATE_SIGN.search(text) else [] for text in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(edits, kind)], [*batch.schema.names, "edits"])
@@ -174,20 +174,18 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 def _count_batches(tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = coder_of(tokenizer_json)
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                cut = [list(filter(None, chain.from_iterable(map(cut_text, slices(text or "")))))
-                       for text in part["text"].to_pylist()]
-                pieces = list(chain.from_iterable(cut))
-                counts = [coder.pieces.counts_of(pieces[i:i + PIECES_AT_ONCE])
-                          for i in range(0, len(pieces), PIECES_AT_ONCE)]
-                offsets = pa.array(np.cumsum([0, *map(len, cut)], dtype=np.int32))
-                sizes = np.fromiter(map(len, pieces), np.int32, len(pieces))
-                counts = np.concatenate([np.zeros(0, np.int64), *counts]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["text"], pa.ListArray.from_arrays(offsets, pa.array(sizes)),
-                     pa.ListArray.from_arrays(offsets, pa.array(counts))], ["doc_id", "text", "sizes", "counts"])
+        for part in parts_of(batches, TEXTS_AT_ONCE):
+            cut = [list(filter(None, chain.from_iterable(map(cut_text, slices(text or "")))))
+                   for text in part["text"].to_pylist()]
+            pieces = list(chain.from_iterable(cut))
+            counts = [coder.pieces.counts_of(pieces[i:i + PIECES_AT_ONCE])
+                      for i in range(0, len(pieces), PIECES_AT_ONCE)]
+            offsets = pa.array(np.cumsum([0, *map(len, cut)], dtype=np.int32))
+            sizes = np.fromiter(map(len, pieces), np.int32, len(pieces))
+            counts = np.concatenate([np.zeros(0, np.int64), *counts]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], part["text"], pa.ListArray.from_arrays(offsets, pa.array(sizes)),
+                 pa.ListArray.from_arrays(offsets, pa.array(counts))], ["doc_id", "text", "sizes", "counts"])
 
     return run
 
@@ -206,25 +204,23 @@ def count_pieces(documents: DataFrame, tokenizer_json: str) -> DataFrame:
 def _edit_batches(tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = coder_of(tokenizer_json)
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                texts, sizes, counts, told = [], [], [], []
-                for text, own_sizes, own_counts, edits in zip(
-                        part["text"].to_pylist(), part["sizes"], part["counts"], part["edits"].to_pylist()):
-                    counted = CountedText(text or "", own_sizes.values.to_numpy().astype(np.int64),
-                                          own_counts.values.to_numpy().astype(np.int64), coder)
-                    before = counted.total
-                    edits = sorted((e["start"], e["end"], e["replacement"] or "") for e in edits or [])
-                    encoded = counted.edit(edits)
-                    told.append((before, len(edits), counted.total, encoded))
-                    texts.append(None if text is None and not edits else counted.text)
-                    for row, column in zip(counted.pieces(), (sizes, counts)):
-                        column.append(row)
-                columns = [pa.array(c, pa.int64()) for c in zip(*told)]
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(texts, pa.string()), _lists(sizes), _lists(counts), *columns],
-                    ["doc_id", "text", "sizes", "counts", "n_tokens", "n_edits", "n_tokens_edited", "n_chars_encoded"])
+        for part in parts_of(batches, TEXTS_AT_ONCE):
+            texts, sizes, counts, told = [], [], [], []
+            for text, own_sizes, own_counts, edits in zip(
+                    part["text"].to_pylist(), part["sizes"], part["counts"], part["edits"].to_pylist()):
+                counted = CountedText(text or "", own_sizes.values.to_numpy().astype(np.int64),
+                                      own_counts.values.to_numpy().astype(np.int64), coder)
+                before = counted.total
+                edits = sorted((e["start"], e["end"], e["replacement"] or "") for e in edits or [])
+                encoded = counted.edit(edits)
+                told.append((before, len(edits), counted.total, encoded))
+                texts.append(None if text is None and not edits else counted.text)
+                for row, column in zip(counted.pieces(), (sizes, counts)):
+                    column.append(row)
+            columns = [pa.array(c, pa.int64()) for c in zip(*told)]
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], pa.array(texts, pa.string()), _lists(sizes), _lists(counts), *columns],
+                ["doc_id", "text", "sizes", "counts", "n_tokens", "n_edits", "n_tokens_edited", "n_chars_encoded"])
 
     return run
 

@@ -18,9 +18,11 @@ import numpy as np
 NO_PAIR = 1 << 62
 #: Words of up to so many symbols are merged side by side.
 SHORT, NO_SHORT_PAIR = 64, (1 << 31) - 1
+#: Symbols, with the room of shorter words, that are merged side by side at once.
+SYMBOLS_AT_ONCE = 1 << 18
 MERGED_BITS = 31
 #: Pieces and symbols that a Python worker remembers.  Bounds its memory, not the result.
-REMEMBERED_PIECES, REMEMBERED_IDS = 600_000, 16_000_000
+REMEMBERED_PIECES, REMEMBERED_IDS = 400_000, 4_000_000
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -139,9 +141,11 @@ class MergeTable:
         width = 1 << np.ceil(np.log2(np.maximum(lengths, 2))).astype(np.int64)
         parts, left = [], np.zeros(len(lengths), np.int64)
         for own_width in np.unique(width[width <= SHORT]).tolist():
-            words = np.flatnonzero(width == own_width)
-            ids, left[words] = self._merge_short(symbols[ranges(starts[words], lengths[words])], lengths[words], own_width)
-            parts.append((words, ids))
+            every, most = np.flatnonzero(width == own_width), SYMBOLS_AT_ONCE // own_width
+            for words in np.split(every, range(most, len(every), most)):
+                ids, left[words] = self._merge_short(
+                    symbols[ranges(starts[words], lengths[words])], lengths[words], own_width)
+                parts.append((words, ids))
         for word in np.flatnonzero(width > SHORT):
             ids = np.array(self.merge_long(symbols[starts[word]:starts[word] + lengths[word]].tolist()), np.int32)
             left[word] = len(ids)

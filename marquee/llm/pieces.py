@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.bpe import TEXTS_AT_ONCE, Vocabulary, encode_cut, slices, strings
 from marquee.llm.merge_trees import MergedPieces, MergeTable, ranges
-from marquee.llm.stages import read_documents
+from marquee.llm.stages import parts_of, read_documents
 
 SPACE = "▁"
 #: Kinds of pieces in a model file.
@@ -269,16 +269,14 @@ def _encode_batches(model: bytes):
         if (key := hash(model)) not in _CODERS:
             _CODERS[key] = PieceCoder(model)
         coder = _CODERS[key]
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                ids, counts, places = coder.encode([text or "" for text in part["text"].to_pylist()])
-                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                more = offsets + np.arange(len(offsets), dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
-                     pa.ListArray.from_arrays(pa.array(more), pa.array(places.astype(np.int32))),
-                     coder.decode(ids, counts)], ["doc_id", "ids", "places", "text"])
+        for part in parts_of(batches, TEXTS_AT_ONCE):
+            ids, counts, places = coder.encode([text or "" for text in part["text"].to_pylist()])
+            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            more = offsets + np.arange(len(offsets), dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)),
+                 pa.ListArray.from_arrays(pa.array(more), pa.array(places.astype(np.int32))),
+                 coder.decode(ids, counts)], ["doc_id", "ids", "places", "text"])
 
     return run
 

@@ -3,11 +3,13 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from marquee.llm.bpe import BytePairCoder, default_tokenizer, encode_and_decode
-from marquee.llm.edit_counts import count_pieces, edit_counted, private_data_edits
+from marquee.llm.bpe import TEXTS_AT_ONCE, BytePairCoder, default_tokenizer, encode_and_decode
+from marquee.llm.edit_counts import _find_private, count_pieces, edit_counted, private_data_edits
 from marquee.llm.merge_trees import MergedPieces
 from tests.llm.corpus import ODD_TEXTS, documents
 
@@ -93,6 +95,30 @@ def test_pieces_are_forgotten_and_merged_again():
     assert small.counts_of([f" new{i}" for i in range(5000)]).all()  # room grows in the call
 
 
+def test_many_new_pieces_are_merged_in_bounded_groups(monkeypatch):
+    coder = BytePairCoder(default_tokenizer())
+    pieces = [f" some{i}thing" for i in range(3000)]
+    want = coder.pieces.ids_of(pieces)
+    groups, merge = [], coder.table._merge_short
+
+    def counted(symbols, lengths, width):
+        groups.append(len(lengths) * width)
+        return merge(symbols, lengths, width)
+
+    monkeypatch.setattr("marquee.llm.merge_trees.SYMBOLS_AT_ONCE", 4096)
+    monkeypatch.setattr(coder.table, "_merge_short", counted)
+    got = MergedPieces(coder._merge).ids_of(pieces)
+    assert all(map(np.array_equal, got, want))
+    assert max(groups) <= 4096
+
+
+def test_private_data_is_sought_in_few_texts_at_once():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(3 * TEXTS_AT_ONCE + 1), "text": ["on 12.5"] * (3 * TEXTS_AT_ONCE + 1)})
+    found = list(_find_private(iter([batch])))
+    assert max(part.num_rows for part in found) == TEXTS_AT_ONCE
+    assert pa.Table.from_batches(found)["doc_id"].to_pylist() == batch["doc_id"].to_pylist()
+
+
 def test_private_data_is_found(spark):
     # Made-up addresses and secrets.
     text = "mail a.b@example.org from 10.0.0.1 key " + "0af3" * 10 + " call 4785380592391139 on 12.5"
