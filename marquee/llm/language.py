@@ -25,6 +25,8 @@ UNKNOWN = "und"
 #: Labelled documents to learn from; of more, about so many are taken, spread evenly.
 TRAINING_ROWS = 100_000
 BUCKETS = 1 << 15
+#: The evidence for every bit is in memory for texts of about so many bytes at once.
+EVIDENCE_BYTES = 1 << 17
 #: Languages up to which every way of parting them has its bit.
 EXHAUSTIVE = 6
 #: Two best languages closer than these odds make a text ambiguous.
@@ -131,8 +133,11 @@ def _margins(model: LanguageModel, block: Block) -> np.ndarray:
             margins[0] += counts @ model.weights
     else:
         full = np.flatnonzero(np.diff(block.offsets))
-        evidence = model.weights.take(_ngrams(block.data), axis=0)
-        margins[full] = np.add.reduceat(evidence, block.offsets[full], axis=0, dtype=np.float64)
+        grams, starts = _ngrams(block.data), block.offsets[full]
+        for some in np.split(full, np.flatnonzero(np.diff(starts // EVIDENCE_BYTES)) + 1):
+            first, last = block.offsets[some[0]], block.offsets[some[-1] + 1]
+            evidence = model.weights.take(grams[first:last], axis=0)
+            margins[some] = np.add.reduceat(evidence, block.offsets[some] - first, axis=0, dtype=np.float64)
     return margins / np.maximum(np.diff(block.offsets), 1)[:, None]
 
 

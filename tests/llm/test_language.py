@@ -3,8 +3,21 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 
-from marquee.llm.language import UNKNOWN, codewords, held_out, identify_languages, language_job, learn_languages
+from marquee.llm.language import (
+    BUCKETS,
+    EVIDENCE_BYTES,
+    UNKNOWN,
+    LanguageModel,
+    _margins,
+    codewords,
+    held_out,
+    identify_languages,
+    language_job,
+    learn_languages,
+)
+from marquee.llm.word_arrays import blocks
 from tests.llm.corpus import ODD_TEXTS, documents
 
 
@@ -62,3 +75,17 @@ def test_carried_columns(spark):
     model = learn_languages(docs)
     rows = identify_languages(docs, model, carry=["lang", "source"]).orderBy("doc_id").collect()
     assert rows[0]["text"] == "a b" and rows[1]["text"] is None and rows[1]["carried"]["source"] == "src1"
+
+
+def test_evidence_of_few_texts_is_in_memory_at_once():
+    taken = []
+
+    class Weights(np.ndarray):
+        def take(self, indices, **how):
+            taken.append(len(indices))
+            return np.asarray(self).take(indices, **how)
+
+    model = LanguageModel(["de", "en"], codewords(2), np.ones((BUCKETS, 1), np.float32).view(Weights))
+    block = next(blocks(pa.array(["", *["some text " * 50] * 1500, ""])))
+    assert _margins(model, block)[:, 0].tolist() == [0, *[1] * 1500, 0]
+    assert sum(taken) == 1500 * 500 and max(taken) <= EVIDENCE_BYTES + 500
