@@ -58,9 +58,12 @@ def codewords(languages: int) -> np.ndarray:
 
 def _ngrams(data: np.ndarray) -> np.ndarray:
     """Bucket of the three bytes that begin at each byte."""
-    letters = np.concatenate([LETTERS[data], [0x20, 0x20]])
-    joined = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]
-    return (joined * 0x9E3779B1 >> 13) % BUCKETS
+    buckets = np.empty(len(data), np.int32)
+    for at in range(0, len(data), EVIDENCE_BYTES):
+        letters = np.concatenate([LETTERS[data[at:at + EVIDENCE_BYTES + 2]], [0x20, 0x20]])
+        joined = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]
+        buckets[at:at + EVIDENCE_BYTES] = ((joined * 0x9E3779B1 >> 13) % BUCKETS)[:EVIDENCE_BYTES]
+    return buckets
 
 
 class LanguageModel(NamedTuple):

@@ -18,7 +18,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.stages import read_documents, stored
-from marquee.llm.word_arrays import BASE, LOWER, U64, Block, blocks, every_window, mixed, window_hashes, words_of
+from marquee.llm.word_arrays import (
+    BASE,
+    LOWER,
+    SMALL_BLOCK_BYTES,
+    U64,
+    Block,
+    blocks,
+    every_window,
+    mixed,
+    window_hashes,
+    words_of,
+)
 from marquee.operators.graph import link_components
 
 SHINGLE_WORDS = 5
@@ -56,7 +67,7 @@ def _sketch(size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], SMALL_BLOCK_BYTES):
                 sets = shingle_sets(block, size)
                 full = [i for i, s in enumerate(sets) if len(s)]
                 digests, marks = np.zeros((2, len(sets)), np.int64), [None] * len(sets)
@@ -99,7 +110,7 @@ def _within_distance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _shingles(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"]):
+            for block in blocks(batch["text"], SMALL_BLOCK_BYTES):
                 sets = shingle_sets(block, size)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][block.first:block.last], pa.array([s.tobytes() for s in sets], pa.binary())],

@@ -18,6 +18,8 @@ U64 = np.uint64
 #: Texts are taken in blocks of about so many bytes, which bounds the memory of a task; a
 #: longer text makes a block of its own.
 BLOCK_BYTES = 1 << 20
+#: For steps that hold many arrays of a block at once.
+SMALL_BLOCK_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 MIX = U64(0xD6E8FEB86659FD93)
 BYTE_VALUES = np.random.Generator(np.random.PCG64(20240607)).integers(1, 2**63, 256, dtype=np.uint64)
@@ -38,7 +40,7 @@ class _Powers:
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) <= n:
             for name, factor in (("up", BASE), ("down", pow(BASE, -1, 2**64))):
-                steps = np.full(max(n + 1, BLOCK_BYTES * 2), factor, U64)
+                steps = np.full(max(1 << n.bit_length(), SMALL_BLOCK_BYTES * 2), factor, U64)
                 steps[0] = 1
                 setattr(self, name, np.cumprod(steps))
         return self.up[:n + 1], self.down[:n + 1]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from marquee.llm.stages import stored
 from marquee.operators.cleaning import gather_by_key
 from marquee.plans.people import crew_size_per_title
 from marquee.schemas import TITLE_PRINCIPALS
@@ -24,3 +26,12 @@ def test_crew_sizes_move_each_credit_once(spark):
     assert {tuple(row) for row in sizes.collect()} == {("tt1", 2, 1, 1), ("tt2", 1, 1, 0)}
     plan = crew_size_per_title(credits)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_python_steps_of_stored_tables_take_few_rows_at_once(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+
+    taken = [r["rows"] for r in stored(spark.range(0, 9000, 1, 1).mapInArrow(sizes, "rows long"), "batch-sizes").collect()]
+    assert sum(taken) == 9000 and max(taken) <= 2000
